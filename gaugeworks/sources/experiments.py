@@ -1,0 +1,29 @@
+"""Result files and console logs of timing experiments, read as one row per file."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_LOG_SCHEMA = "value string, experiment_id bigint, code_version string, workers int, run_no int"
+
+
+def read_timing_files(spark: SparkSession, versions: Mapping[str, str], experiment_id: int = 0) -> DataFrame:
+    """The CSV files of one experiment, tagged and stacked. `versions` maps each name to a path or glob."""
+    tagged = (
+        spark.read.text(path, wholetext=True).select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.lit(experiment_id).cast("long").alias("experiment_id"),
+            F.lit(version).alias("code_version"),
+            F.col("value").alias("file_text"),
+        )
+        for version, path in versions.items()
+    )
+    return reduce(lambda stacked, more: stacked.unionByName(more), tagged)
+
+
+def read_run_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty logs under `experiment_id=…/code_version=…/workers=…/run_no=…/` folders."""
+    logs = spark.read.schema(_LOG_SCHEMA).text(folder, wholetext=True)
+    return logs.select(F.xxhash64("_metadata.file_path").alias("log_id"), "*").withColumnRenamed("value", "log_text")

@@ -1,6 +1,8 @@
-"""Numbers that may be missing, infinite or still text."""
+"""Values that may be missing, infinite or still text."""
 
 import math
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,11 @@ from pyspark.sql import functions as F
 _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*$"
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this test reaches the file scan."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+
+
 def is_finite(value: Column | str) -> Column:
     """True for a real number; false, never null, for null, NaN and the infinities."""
     return F.isnotnull(value) & (F.abs(value) < math.inf)

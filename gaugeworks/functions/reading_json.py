@@ -2,9 +2,10 @@
 
 Parsing is strict about the document and lenient about its fields: a text is exactly one JSON
 value or it is refused whole, while an absent or ill-typed field is null and spares the others.
-"""
 
-from collections.abc import Callable
+`from_json` ignores whatever follows a text's first value. So a text is parsed inside a *frame*:
+as the first element of an array that ends in a run of nulls, which have to follow it directly.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,45 +24,38 @@ _WRITE_OPTIONS = {
 # An event time with "Z" appended, which serves as its zone unless it brought one of its own.
 _ZONED_TIME = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d))Z?\z"
 
-_END_FIELD = "__end_of_text__"
-_END_OBJECT = f'{{"{_END_FIELD}":true}}'
+_FRAME_NULLS = 3
+
 
+def frame_object(text: Column, id_type: str = "int") -> Column:
+    """Parse a text that should be one JSON object. `unframe` then gives its record, or null."""
+    return _frame(text, _record_type(id_type))
 
-def parse_object(text: Column, id_type: str = "int") -> Column:
-    """The record in a text that is one JSON object; null for any other text."""
-    return _parse_whole(text, _record_type(id_type), _END_OBJECT, lambda _, end: end[_END_FIELD])
+
+def unframe(frame: Column) -> Column:
+    """The value in a frame, if it was all that the text held. This reads `frame` several times."""
+    return F.when((F.size(frame) == 1 + _FRAME_NULLS) & F.get(frame, 1).isNull(), F.get(frame, 0))
 
 
 def parse_array(text: Column, id_type: str = "int") -> Column:
     """The records in a text that is one JSON array of objects; null for any other text."""
-    return _parse_whole(
-        text,
-        f"array<{_record_type(id_type)}>",
-        f"[{_END_OBJECT}]",
-        lambda records, end: F.get(end, 0)[_END_FIELD] & F.forall(records, F.isnotnull),
-    )
+    return _array_of_objects(text, _record_type(id_type))
 
 
 def parse_object_or_array(text: Column) -> Column:
     """Like `parse_array`, but a lone object counts as an array of one."""
-    lone = bind(parse_object(text), lambda record: F.when(record.isNotNull(), F.array(record)))
+    lone = bind(frame_object(text), lambda frame: F.when(unframe(frame).isNotNull(), F.slice(frame, 1, 1)))
     return F.when(_opens_with(text, "{"), lone).otherwise(parse_array(text))
 
 
 def parse_untyped_array(text: Column) -> Column:
     """Like `parse_array`, but each record is a map from all its field names to variants."""
-    return _parse_whole(
-        text,
-        "array<map<string, variant>>",
-        f"[{_END_OBJECT}]",
-        lambda records, end: F.map_contains_key(F.get(end, 0), _END_FIELD) & F.forall(records, F.isnotnull),
-    )
+    return _array_of_objects(text, "map<string, variant>")
 
 
 def is_json_array(text: Column) -> Column:
     """Whether a text is one JSON array, whatever its elements are."""
-    value = _parse_whole(text, "string", f'"{_END_FIELD}"', lambda _, end: end == _END_FIELD)
-    return _opens_with(text, "[") & value.isNotNull()
+    return _opens_with(text, "[") & unframe(_frame(text, "string")).isNotNull()
 
 
 def is_blank(text: Column) -> Column:
@@ -71,12 +65,13 @@ def is_blank(text: Column) -> Column:
 
 def reading_columns(record: Column) -> list[Column]:
     """The six typed fields of a parsed record."""
-    status = record["status"]
     event_time = F.regexp_extract(F.concat(record["ts"], F.lit("Z")), _ZONED_TIME, 1)
+    # Every variant can be cast to a string, but only a string can be cast to bytes.
+    status = record["status"].try_cast("binary").cast("string")
     return [
         record["sensor_id"].alias("sensor_id"),
         *(record[name].alias(name) for name in MEASUREMENTS),
-        F.when(F.schema_of_variant(status) == "STRING", status.cast("string")).alias("status"),
+        status.alias("status"),
         event_time.try_cast("timestamp").alias("ts"),
     ]
 
@@ -94,21 +89,20 @@ def _record_type(id_type: str) -> str:
     timestamp, `ts` would accept numbers and bare dates.
     """
     measurements = ", ".join(f"{name}: double" for name in MEASUREMENTS)
-    return f"struct<sensor_id: {id_type}, {measurements}, status: variant, ts: string, {_END_FIELD}: boolean>"
+    return f"struct<sensor_id: {id_type}, {measurements}, status: variant, ts: string>"
 
 
-def _parse_whole(
-    text: Column, value_type: str, end_marker: str, accept: Callable[[Column, Column], Column]
-) -> Column:
-    """Parse a UTF-8 text that must hold one JSON value and nothing else.
+def _frame(text: Column, value_type: str) -> Column:
+    framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(",null" * _FRAME_NULLS + "]"))
+    return F.from_json(framed, f"array<{value_type}>", _STRICT_JSON)
 
-    `from_json` ignores whatever follows the first value. The text is therefore parsed as the
-    first of two array elements, and `accept(value, end)` checks that the marker came second.
-    """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{end_marker}]")), f"array<{value_type}>", _STRICT_JSON)
-    value = bind(pair, lambda both: F.when((F.size(both) == 2) & accept(both[0], both[1]), both[0]))
-    return F.when(F.is_valid_utf8(text), value)
+
+def _array_of_objects(text: Column, object_type: str) -> Column:
+    return bind(
+        _frame(text, f"array<{object_type}>"),
+        lambda frame: F.when(F.forall(unframe(frame), F.isnotnull), unframe(frame)),
+    )
 
 
 def _opens_with(text: Column, bracket: str) -> Column:
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
+    return text.rlike(rf"^\s*\{bracket}")

@@ -19,18 +19,15 @@ def report_inference(spark: SparkSession, metrics_path: str, listed: int = 20) -
     return monitoring.inference_summary(metrics)
 
 
-def upsert_metrics(delivery: DataFrame, table_path: str) -> None:
+def upsert_metrics(delivery: DataFrame, table_path: str, max_pending: int = 0) -> None:
     """Merge metrics rows into a table that keeps the latest row of each service's batch.
 
-    Deliveries may come in any order and any number of times.
+    Deliveries may come in any order and any number of times. Where they are small beside the
+    table, `max_pending` lets that many accumulate between two rewrites of it.
     """
-    _metrics_table(delivery.sparkSession, table_path).upsert(delivery)
+    KeyedTable(table_path, monitoring.latest_metrics, max_pending).upsert(delivery)
 
 
 def read_current_metrics(spark: SparkSession, table_path: str) -> DataFrame:
     """The table that `upsert_metrics` maintains."""
-    return _metrics_table(spark, table_path).read()
-
-
-def _metrics_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, monitoring.latest_metrics)
+    return KeyedTable(table_path, monitoring.latest_metrics).read(spark)

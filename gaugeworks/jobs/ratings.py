@@ -44,14 +44,10 @@ def merge_ratings_load(ratings: DataFrame, load: int, table_path: str, pivot: fl
 
     Earlier ratings aren't needed. A load that was merged before changes nothing and gives False.
     """
-    table = _cohort_stats_table(ratings.sparkSession, table_path)
+    table = KeyedTable(table_path, cohorts.pool_product_cohort_stats)
     return table.upsert(cohorts.product_cohort_stats(ratings, load, pivot), delivery=load)
 
 
 def read_cohort_stats(spark: SparkSession, table_path: str) -> DataFrame:
     """The statistics that `merge_ratings_load` maintains."""
-    return _cohort_stats_table(spark, table_path).read()
-
-
-def _cohort_stats_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, cohorts.pool_product_cohort_stats)
+    return KeyedTable(table_path, cohorts.pool_product_cohort_stats).read(spark)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.numeric import present
 from gaugeworks.functions.readings import ALERT, MEASUREMENTS, is_usable
 from gaugeworks.functions.times import utc_week
 from gaugeworks.models.forest import DEEP, SHALLOW, ForestSize, fit_forest
@@ -53,7 +54,7 @@ def retrain_weekly(readings: DataFrame, model_path: str, size: ForestSize = SHAL
     spark = readings.sparkSession
     week_start = F.col("week_start")
     usable = readings.where(is_usable()).select(*MEASUREMENTS, "status", utc_week("ts").alias("week_start"))
-    weekly = usable.dropna(subset="week_start").groupBy(week_start).agg(F.count("*"), F.count_if(F.col("status") == ALERT))
+    weekly = usable.where(present("week_start")).groupBy(week_start).agg(F.count("*"), F.count_if(F.col("status") == ALERT))
     weeks = {week: _Counts(rows, alerts) for week, rows, alerts in sorted(weekly.collect())}
 
     def trial(week: datetime.date) -> tuple:

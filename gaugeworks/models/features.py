@@ -2,9 +2,11 @@
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.numeric import present
 from gaugeworks.functions.readings import ALERT, MEASUREMENTS, NORMAL, alert_label
 from gaugeworks.operators import ordered
 from gaugeworks.session import materialize, materialize_table
@@ -38,13 +40,18 @@ def fit_classifier(classifier: Estimator, usable: DataFrame) -> PipelineModel:
     return PipelineModel([assembler(), fitted])
 
 
+def alert_probability() -> Column:
+    """The alert class's element of a classifier's `probability` vector."""
+    return vector_to_array(F.col("probability"))[1].alias("alert_probability")
+
+
 def fit_frequency_index(rows: DataFrame, column: str = "status") -> DataFrame:
     """Give each non-null value a `label` from 0.0 up, by descending count, then by code point.
 
     The numbering is a table rather than a `StringIndexerModel`, because nothing limits how many
     different strings a dirty column holds.
     """
-    counts = materialize(rows.dropna(subset=column).groupBy(column).count())
+    counts = materialize(rows.where(present(column)).groupBy(column).count())
     keyed = counts.withColumn("_order", F.struct(-F.col("count"), column))
     ranked = ordered.scan(ordered.split_into_blocks(keyed, [], "_order"), [], "_order", {"rank": ordered.position()})
     return materialize_table(ranked.select(column, (F.col("rank") - 1.0).alias("label")), "label-index")

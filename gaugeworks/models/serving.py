@@ -3,11 +3,12 @@
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.readings import is_complete, is_usable
+from gaugeworks.models import forest
+from gaugeworks.models.features import alert_probability
 from gaugeworks.operators import evaluation
 from gaugeworks.session import materialize
 
@@ -35,12 +36,12 @@ def score(model: PipelineModel, readings: DataFrame) -> DataFrame:
 
     No row is dropped: a forest also scores readings with missing measurements, which are flagged.
     """
-    alert_probability = vector_to_array(F.col("probability"))[1].alias("alert_probability")
-    return (
-        model.transform(readings)
-        .select(*readings.columns, (~is_complete()).alias("incomplete"), alert_probability)
-        .withColumn("prediction", (F.col("alert_probability") > 0.5).cast("double"))
-    )
+    if forest.is_binned_forest(model):
+        scored = forest.with_alert_probability(model, readings)
+    else:
+        scored = model.transform(readings).select(*readings.columns, alert_probability())
+    prediction = (F.col("alert_probability") > 0.5).cast("double")
+    return scored.withColumns({"incomplete": ~is_complete(), "prediction": prediction})
 
 
 def assess(model: PipelineModel, readings: DataFrame) -> Quality:

@@ -136,36 +136,22 @@ def period_by_zone(
 
 
 def distinct_counts(ratings: DataFrame) -> DataFrame:
-    """Exact rows, products and users per `period`: each UTC year, 'unknown' and 'all'.
-
-    Each id is shuffled once per year it occurs in. The overall figures follow from these
-    reduced rows by counting an id only in its first year.
-    """
-    ids = with_calendar(ratings).select(
-        "rating_year", F.posexplode(F.array("product_id", "user_id")).alias("kind", "id")
-    )
-    yearly = ids.groupBy("kind", "id", "rating_year").count()
-    first_year = F.row_number().over(Window.partitionBy("kind", "id").orderBy("rating_year")) == 1
-    is_product, is_user = ((F.col("kind") == kind) & F.col("id").isNotNull() for kind in (0, 1))
-    years = (
-        yearly.withColumn("is_new", first_year)
-        .groupBy(F.coalesce(F.col("rating_year").cast("string"), F.lit("unknown")).alias("period"))
+    """Exact rows, products and users per `period`: each UTC year, 'unknown' and 'all'."""
+    # A rollup of nothing has no total. This row, which counts for nothing, makes sure of one.
+    blank = ratings.sparkSession.range(1, numPartitions=1).select()
+    counted = with_calendar(ratings).withColumn("is_rating", F.lit(True)).unionByName(blank, allowMissingColumns=True)
+    year = F.coalesce(F.col("rating_year").cast("string"), F.lit("unknown"))
+    return (
+        counted.rollup("rating_year")
         .agg(
-            F.sum(F.when(F.col("kind") == 0, F.col("count"))).alias("row_count"),
-            F.count_if(is_product).alias("unique_products"),
-            F.count_if(is_user).alias("unique_users"),
-            F.count_if(is_product & F.col("is_new")).alias("new_products"),
-            F.count_if(is_user & F.col("is_new")).alias("new_users"),
+            F.when(F.grouping("rating_year") == 1, "all").otherwise(year).alias("period"),
+            F.count("is_rating").alias("row_count"),
+            F.count_distinct("product_id").alias("unique_products"),
+            F.count_distinct("user_id").alias("unique_users"),
         )
+        .where((F.col("row_count") > 0) | (F.col("period") == "all"))
+        .drop("rating_year")
     )
-    sources = {"row_count": "row_count", "unique_products": "new_products", "unique_users": "new_users"}
-    overall = F.struct(
-        F.lit("all").alias("period"),
-        *(F.coalesce(F.sum(source), F.lit(0)).alias(name) for name, source in sources.items()),
-    )
-    # The calendar bounds this list to 10,000 entries.
-    periods = F.array_append(F.collect_list(F.struct("period", *sources)), overall)
-    return years.agg(periods.alias("periods")).select(F.inline("periods"))
 
 
 def approximate_reach(ratings: DataFrame, by: Sequence[str] = (), pivot: float = PIVOT) -> DataFrame:

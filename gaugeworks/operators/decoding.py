@@ -46,20 +46,26 @@ def payload_messages(payloads: DataFrame) -> DataFrame:
     )
 
 
+def invalid_payloads(sorted_payloads: DataFrame) -> DataFrame:
+    """The `payload_id` and whole `body` of the invalid rows of `payload_messages`."""
+    body = F.col("invalid_body")
+    return sorted_payloads.where(body.isNotNull()).select("payload_id", body.alias("body"))
+
+
 def decode_messages(messages: DataFrame, id_type: str = "int") -> DataFrame:
     """Add each message's `outcome` and the six reading fields in its `msg_value`.
 
     The outcome is 'reading' for one JSON object in UTF-8, 'empty' for nothing but white space,
     'array' for a payload that was published without being split, and otherwise 'malformed'.
     """
-    text, record = F.col("msg_value").cast("string"), F.col("_record")
+    text, record = F.col("msg_value").cast("string"), reading_json.unframe(F.col("_frame"))
     outcome = (
         F.when(record.isNotNull(), "reading")
         .when(reading_json.is_blank(text), "empty")
         .when(reading_json.is_json_array(text), "array")
         .otherwise("malformed")
     )
-    parsed = messages.withColumn("_record", once_per_row(reading_json.parse_object(text, id_type)))
+    parsed = messages.withColumn("_frame", once_per_row(reading_json.frame_object(text, id_type)))
     return parsed.select(*messages.columns, outcome.alias("outcome"), *reading_json.reading_columns(record))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.numeric import is_finite
+from gaugeworks.functions.numeric import is_finite, present
 from gaugeworks.functions.times import seconds_between
 from gaugeworks.operators import ordered
 
@@ -35,7 +35,7 @@ def _steps(readings: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
     Readings at the same instant make one point at their mean; gaps of any length are bridged.
     """
-    known = readings.dropna(subset=[*by, "ts"]).where(is_finite(value))
+    known = readings.where(present(*by, "ts")).where(is_finite(value))
     points = ordered.split_into_blocks(known, by, "ts").groupBy(*by, ordered.BLOCK, "ts").agg(F.avg(value).alias(value))
     paired = ordered.scan(points, by, "ts", {"_ts": ordered.previous("ts", "ts"), "_value": ordered.previous(value, "ts")})
     trapezoid = seconds_between("_ts", "ts") * (F.col("_value") + F.col(value)) / 2

@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.numeric import finite, percentage, weighted_mean
+from gaugeworks.functions.numeric import finite, percentage, present, weighted_mean
 from gaugeworks.functions.readings import is_predicted_alert
 from gaugeworks.functions.statistics import PERCENTILE_ACCURACY
 from gaugeworks.functions.times import latency_ms, seconds_between, utc_date
 from gaugeworks.operators import ordered
-from gaugeworks.operators.selection import latest_per_key, top_per_key
+from gaugeworks.operators.selection import greatest_per_key, top_per_key
+from gaugeworks.session import materialize
 
 # What tells apart, and orders, metrics rows that were written for the same batch.
 _METRICS_ORDER = ("written_at", "row_count", "avg_latency_ms", "alert_pct", "throughput")
@@ -33,18 +34,17 @@ def batch_metrics(predictions: DataFrame, by: Sequence[str | Column] = ("run_id"
 
 def running_throughput(predictions: DataFrame) -> DataFrame:
     """After each micro-batch, the run's records so far per second since the run started."""
-    batches = (
-        ordered.split_into_blocks(predictions, ["run_id"], "batch_id")
-        .groupBy("run_id", ordered.BLOCK, "batch_id")
-        .agg(
+    batches = materialize(
+        predictions.groupBy("run_id", "batch_id").agg(
             F.count("*").alias("row_count"),
             F.max("process_time").alias("finished_at"),
             F.min("run_started_at").alias("started_at"),
         )
     )
+    blocked = ordered.split_into_blocks(batches, ["run_id"], "batch_id")
     totals = {"records_so_far": ordered.running_sum("row_count"), "run_start": ordered.group_min("started_at")}
     elapsed = seconds_between("run_start", "finished_at")
-    return ordered.scan(batches, ["run_id"], "batch_id", totals).select(
+    return ordered.scan(blocked, ["run_id"], "batch_id", totals).select(
         "run_id",
         "batch_id",
         "row_count",
@@ -79,7 +79,7 @@ def alerts(predictions: DataFrame) -> DataFrame:
 def most_alerted_sensors(predictions: DataFrame, k: int = 10) -> DataFrame:
     """The `k` sensors with the most predicted alerts on each UTC day. Replays count once."""
     records = (
-        predictions.dropna(subset=["sensor_id", "ts"])
+        predictions.where(present("sensor_id", "ts"))
         .groupBy(utc_date("ts").alias("event_date"), "sensor_id", "record_id")
         .agg(F.bool_or(is_predicted_alert()).alias("alerted"))
     )
@@ -96,12 +96,12 @@ def most_alerted_sensors(predictions: DataFrame, k: int = 10) -> DataFrame:
 def latest_predictions(predictions: DataFrame) -> DataFrame:
     """The last scoring of each `record_id`, whole, with the number of `copies` there were."""
     order = ["process_time", "run_id", "batch_id", "prediction", "alert_probability"]
-    return latest_per_key(predictions, ["record_id"], order, count_as="copies")
+    return greatest_per_key(predictions.drop("copies"), ["record_id"], order, count_as="copies")
 
 
 def latest_metrics(metrics: DataFrame) -> DataFrame:
     """The last row written for each service's batch, whole."""
-    return latest_per_key(metrics, ["service_id", "batch_id"], _METRICS_ORDER)
+    return greatest_per_key(metrics, ["service_id", "batch_id"], _METRICS_ORDER)
 
 
 def first_batches(metrics: DataFrame, n: int = 20) -> DataFrame:

@@ -24,13 +24,15 @@ def scrape(logs: DataFrame) -> DataFrame:
     Figures are found by label, not by position, which covers the threaded and the
     multi-process layout alike. Where a label is printed twice, the first one counts.
     """
-    return logs.withColumns(
+    labels = {"seconds": SECONDS_LABEL, "func_calls": CALLS_LABEL, "integral": INTEGRAL_LABEL}
+    tokens = logs.withColumns({name: _token_after(label) for name, label in labels.items()}).drop("log_text")
+    return tokens.withColumns(
         {
-            "seconds": parse_number(_token_after(SECONDS_LABEL)),
-            "func_calls": _token_after(CALLS_LABEL).try_cast("long"),
-            "integral": parse_number(_token_after(INTEGRAL_LABEL)),
+            "seconds": parse_number(F.col("seconds")),
+            "func_calls": F.col("func_calls").try_cast("long"),
+            "integral": parse_number(F.col("integral")),
         }
-    ).drop("log_text")
+    )
 
 
 def best_of_runs(runs: DataFrame) -> DataFrame:

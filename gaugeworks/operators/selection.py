@@ -12,7 +12,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k
     return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= k)
 
 
-def latest_per_key(
+def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
     """The one whole row of each key that is greatest in `order`, null counting as least.

@@ -6,8 +6,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.numeric import parse_number
+from gaugeworks.functions.numeric import parse_number, present
 from gaugeworks.functions.reuse import once_per_row
+from gaugeworks.operators import ordered
+from gaugeworks.session import materialize
 
 # Our column names and the headers that result files use for them.
 HEADERS = {
@@ -36,7 +38,7 @@ def parse_timing_files(files: DataFrame) -> DataFrame:
         .withColumn("_header", header)
         .select(*tags, "_lines", positions.alias("_positions"))
         .select(*tags, "_positions", F.explode(F.slice("_lines", 2, F.size("_lines"))).alias("_line"))
-        .withColumn("_fields", F.split("_line", ","))
+        .withColumn("_fields", once_per_row(F.split("_line", ",")))
     )
 
     def field(name: str) -> Column:
@@ -58,19 +60,55 @@ def parse_timing_files(files: DataFrame) -> DataFrame:
 def call_series(timings: DataFrame) -> DataFrame:
     """Each version's `points` of function calls against workers, in ascending order, ready to plot.
 
-    Equal points are counted before the shuffle and only repeated in the finished list, so a
-    file that was delivered many times costs no more to gather than one delivered once.
+    Equal points are counted before the shuffle and only repeated in the finished list. That list
+    is one value and has to fit in a task; `call_series_points` has no such limit.
     """
-    counted = timings.dropna(subset=["workers", "func_calls"]).groupBy(*VERSION, "workers", "func_calls").count()
-    runs = F.sort_array(F.collect_list(F.struct(F.struct("workers", "func_calls").alias("point"), "count")))
-    points = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["point"], run["count"].cast("int"))))
-    return counted.groupBy(*VERSION).agg(F.sum("count").alias("n_points"), points.alias("points"))
+    runs = F.sort_array(F.collect_list(F.struct("point", "copies")))
+    points = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["point"], run["copies"].cast("int"))))
+    return _counted_points(timings).groupBy(*VERSION).agg(F.sum("copies").alias("n_points"), points.alias("points"))
+
+
+def call_series_points(timings: DataFrame) -> DataFrame:
+    """`call_series` for series of any length: a row per distinct point, with its `point_no` and `copies`."""
+    blocked = ordered.split_into_blocks(materialize(_counted_points(timings)), VERSION, "point")
+    numbered = ordered.scan(blocked, VERSION, "point", {"point_no": ordered.position()})
+    return numbered.select(*VERSION, "point_no", "point.*", "copies")
 
 
 def speedups(timings: DataFrame) -> DataFrame:
     """Best time, `speedup` over the version's one-worker time and `efficiency`, per worker count."""
     seconds, workers = F.col("min_seconds"), F.col("workers")
-    best = timings.where((workers >= 1) & (seconds > 0)).groupBy(*VERSION, "workers").agg(F.min(seconds).alias("min_seconds"))
-    # However many files a version has, it is down to one row per worker count by now.
+    # However many files a version has, this window sees one row per worker count.
     serial = F.min(F.when(workers == 1, seconds)).over(Window.partitionBy(*VERSION))
-    return best.withColumn("speedup", serial / seconds).withColumn("efficiency", F.col("speedup") / workers)
+    with_speedup = _best_times(timings).withColumn("speedup", serial / seconds)
+    return with_speedup.withColumn("efficiency", F.col("speedup") / workers)
+
+
+def amdahl_fits(timings: DataFrame) -> DataFrame:
+    """Fit Amdahl's law, time = serial + parallel / workers, to each version's best times.
+
+    `serial_fraction` is the share of the one-worker time that no number of workers removes. The
+    fit is by least squares, and null for a version that was timed at only one worker count.
+    """
+    seconds, per_worker = F.col("min_seconds"), 1 / F.col("workers")
+    serial, parallel = F.regr_intercept(seconds, per_worker), F.regr_slope(seconds, per_worker)
+    return (
+        _best_times(timings)
+        .groupBy(*VERSION)
+        .agg(
+            F.count("*").alias("worker_counts"),
+            serial.alias("serial_seconds"),
+            parallel.alias("parallel_seconds"),
+            F.try_divide(serial, serial + parallel).alias("serial_fraction"),
+        )
+    )
+
+
+def _counted_points(timings: DataFrame) -> DataFrame:
+    counted = timings.where(present("workers", "func_calls")).groupBy(*VERSION, "workers", "func_calls").count()
+    return counted.select(*VERSION, F.struct("workers", "func_calls").alias("point"), F.col("count").alias("copies"))
+
+
+def _best_times(timings: DataFrame) -> DataFrame:
+    timed = timings.where((F.col("workers") >= 1) & (F.col("min_seconds") > 0))
+    return timed.groupBy(*VERSION, "workers").agg(F.min("min_seconds").alias("min_seconds"))

@@ -1,8 +1,8 @@
 """Queries on timing experiments: their run logs and their result files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from gaugeworks.functions.numeric import present
 from gaugeworks.jobs.timings import write_timing_table
 from gaugeworks.operators import hypothesis, run_logs, timings
 from gaugeworks.session import scratch_path
@@ -11,8 +11,8 @@ from gaugeworks.sources.tables import read_table
 
 def run_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wall time, call count and integral of every run."""
-    complete = F.isnotnull("seconds") & F.isnotnull("func_calls") & F.isnotnull("integral")
-    return _runs(spark, data_dir).select("log_id", "seconds", "func_calls", "integral", complete.alias("complete"))
+    figures = ("seconds", "func_calls", "integral")
+    return _runs(spark, data_dir).select("log_id", *figures, present(*figures).alias("complete"))
 
 
 def best_of_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +48,21 @@ def timing_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return timings.call_series(_timings(spark, data_dir))
 
 
+def timing_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same series with one numbered row per distinct point, which suits series of any length."""
+    return timings.call_series_points(_timings(spark, data_dir))
+
+
 def speedup_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed-up and parallel efficiency of every version and worker count."""
     return timings.speedups(_timings(spark, data_dir))
 
 
+def serial_fraction_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each version's run time that more workers can't remove, by Amdahl's law."""
+    return timings.amdahl_fits(_timings(spark, data_dir))
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_logs.scrape(read_table(spark, data_dir, "run_logs"))
 

@@ -77,10 +77,27 @@ SELECT experiment_id, code_version, count(*) AS n_points,
     list(struct_pack(workers, func_calls) ORDER BY workers, func_calls) AS points
 FROM {_TIMINGS} WHERE workers IS NOT NULL AND func_calls IS NOT NULL GROUP BY experiment_id, code_version"""
 
-SPEEDUP_EFFICIENCY = f"""
-WITH best AS (
+TIMING_SERIES_POINTS = f"""
+SELECT experiment_id, code_version,
+    row_number() OVER (PARTITION BY experiment_id, code_version ORDER BY workers, func_calls) AS point_no,
+    workers, func_calls, count(*) AS copies
+FROM {_TIMINGS} WHERE workers IS NOT NULL AND func_calls IS NOT NULL
+GROUP BY experiment_id, code_version, workers, func_calls"""
+
+_BEST_TIMES = f"""(
     SELECT experiment_id, code_version, workers, min(min_seconds) AS min_seconds
-    FROM {_TIMINGS} WHERE workers >= 1 AND min_seconds > 0 GROUP BY ALL
-)
+    FROM {_TIMINGS} WHERE workers >= 1 AND min_seconds > 0 GROUP BY ALL)"""
+
+SPEEDUP_EFFICIENCY = f"""
+WITH best AS {_BEST_TIMES}
 SELECT best.*, serial.min_seconds / best.min_seconds AS speedup, speedup / best.workers AS efficiency
 FROM best LEFT JOIN (FROM best WHERE workers = 1) AS serial USING (experiment_id, code_version)"""
+
+SERIAL_FRACTION_FIT = f"""
+SELECT experiment_id, code_version, worker_counts, mean_seconds - slope * mean_share AS serial_seconds,
+    slope AS parallel_seconds, serial_seconds / (serial_seconds + slope) AS serial_fraction
+FROM (
+    SELECT experiment_id, code_version, count(*) AS worker_counts, avg(min_seconds) AS mean_seconds,
+        avg(1 / workers) AS mean_share, covar_samp(min_seconds, 1 / workers) / var_samp(1 / workers) AS slope
+    FROM {_BEST_TIMES} GROUP BY ALL
+)"""

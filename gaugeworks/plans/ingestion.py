@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.readings import READING_FIELDS
-from gaugeworks.jobs.ingest import ingest_payloads
+from gaugeworks.jobs.ingest import ingest_payloads, scan_history
 from gaugeworks.jobs.sensors import SensorStorage
 from gaugeworks.operators import decoding
 from gaugeworks.session import scratch_path
@@ -29,11 +29,21 @@ def sensor_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_history.unionByName(in_topic)
 
 
+def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payloads that ingest would set aside, so that they can be fetched again."""
+    payloads = read_table(spark, data_dir, "sensor_payloads", spread=True)
+    return decoding.invalid_payloads(decoding.payload_messages(payloads))
+
+
 def history_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in a folder of history files. Malformed files are named in the log."""
-    folder = restore_files(read_table(spark, data_dir, "history_files"))
-    history.log_malformed_array_files(spark, folder)
-    return history.read_array_files(spark, folder)
+    return scan_history(spark, restore_files(read_table(spark, data_dir, "history_files")))
+
+
+def history_malformed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history files that give no records because they are empty, cut off or otherwise damaged."""
+    _, malformed = history.scan_array_files(spark, restore_files(read_table(spark, data_dir, "history_files")))
+    return malformed
 
 
 def history_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,16 @@ PAYLOAD_RECORDS = f"SELECT payload_id, element_no, {reading_fields()} FROM {shar
 
 SENSOR_INGEST_JOB = f"SELECT unnest(['history', 'topic']) AS sink, {reading_fields()} FROM {shared_sql.PAYLOAD_RECORDS}"
 
+PAYLOAD_REJECTS = rf"""
+SELECT payload_id, body FROM sensor_payloads ANTI JOIN {shared_sql.PAYLOAD_RECORDS} USING (payload_id)
+WHERE NOT regexp_full_match(body, '\s*(\[\s*\])?\s*')"""
+
 HISTORY_FILE_SCAN = f"SELECT file_name, {reading_fields()} FROM {shared_sql.HISTORY_RECORDS}"
 
+HISTORY_MALFORMED_FILES = rf"""
+SELECT file_name FROM history_files ANTI JOIN {shared_sql.HISTORY_RECORDS} USING (file_name)
+WHERE suffix(file_name, '.json') AND NOT regexp_full_match(file_text, '\s*\[\s*\]\s*')"""
+
 HISTORY_SCHEMA_INFERENCE = f"""
 SELECT field_name,
     CASE WHEN bool_and(kind = 'long') THEN 'long' WHEN bool_and(kind IN ('long', 'double')) THEN 'double'

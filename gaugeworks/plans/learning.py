@@ -59,11 +59,14 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_fit_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one forest on the training split and score the usable readings of both splits."""
-    usable = _readings(spark, data_dir).where(is_usable()).withColumn("split_name", splits.split_name("reading_id"))
-    model = forest.fit_forest(usable.where(F.col("split_name") == splits.TRAIN))
-    return serving.score(model, usable).select(
-        "reading_id", alert_label().alias("label"), "split_name", "alert_probability", "prediction"
-    )
+    return _scored_splits(spark, data_dir).select("reading_id", "label", "split_name", "alert_probability", "prediction")
+
+
+def predictions_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten held-out readings beside what a fresh forest makes of them."""
+    held_out = _scored_splits(spark, data_dir).where(F.col("split_name") == splits.TEST)
+    shown = ("reading_id", "sensor_id", *MEASUREMENTS, "status", "label", "prediction", "alert_probability")
+    return held_out.select(*shown).orderBy("reading_id").limit(10)
 
 
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +149,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_curve(_logged_outcomes(spark, data_dir), _PER_MODEL)
 
 
+def alert_threshold_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score at which each deployed model's alerts balance precision and recall best."""
+    return evaluation.best_thresholds(roc_curve(spark, data_dir), _PER_MODEL)
+
+
 def accuracy_weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's confusion counts, accuracy and class-weighted F1."""
     return evaluation.confusion(_logged_outcomes(spark, data_dir), _PER_MODEL)
@@ -155,5 +163,11 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_readings")
 
 
+def _scored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    usable = _readings(spark, data_dir).where(is_usable()).withColumn("split_name", splits.split_name("reading_id"))
+    model = forest.fit_forest(usable.where(F.col("split_name") == splits.TRAIN))
+    return serving.score(model, usable).withColumn("label", alert_label())
+
+
 def _logged_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.outcomes(read_table(spark, data_dir, "scored_readings"), _PER_MODEL)

@@ -41,6 +41,13 @@ FROM (
     FROM {_SCORES} WINDOW from_top AS (PARTITION BY model_name ORDER BY score DESC)
 )"""
 
+ALERT_THRESHOLD_CHOICE = f"""
+SELECT model_name, threshold, alert_precision, true_positive_rate,
+    2 * true_positives / (true_positives + false_positives + positives) AS alert_f1
+FROM (SELECT *, max(true_positives) OVER (PARTITION BY model_name) AS positives FROM ({ROC_CURVE}))
+WHERE true_positives > 0
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY alert_f1 DESC, threshold DESC) = 1"""
+
 ACCURACY_WEIGHTED_F1 = """
 SELECT model_name, tp AS true_positives, fp AS false_positives, fn AS false_negatives, tn AS true_negatives,
     (tp + tn) / n AS accuracy,

@@ -15,6 +15,11 @@ def inference_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_inference(spark, table_path(data_dir, "batch_metrics"))
 
 
+def metrics_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's listing as a table: the first 20 metrics rows by batch id."""
+    return monitoring.first_batches(read_table(spark, data_dir, "batch_metrics").drop("service_id"))
+
+
 def metrics_first_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 metrics rows of each service."""
     return monitoring.first_batches_per_service(read_table(spark, data_dir, "batch_metrics")).select(

@@ -25,6 +25,8 @@ SELECT count(*) AS num_batches, CAST(coalesce(sum(row_count), 0) AS BIGINT) AS t
     {_two_decimals("avg(throughput)")} AS mean_throughput_per_s
 FROM {_FINITE_METRICS}"""
 
+METRICS_ORDERED = f"SELECT * EXCLUDE (service_id) FROM batch_metrics ORDER BY {_BATCH_ORDER} LIMIT 20"
+
 METRICS_FIRST_BATCHES = f"""
 SELECT service_id, CAST(row_number() OVER (PARTITION BY service_id ORDER BY {_BATCH_ORDER}) AS INTEGER) AS list_no,
     batch_id, row_count, avg_latency_ms, alert_pct, throughput, written_at

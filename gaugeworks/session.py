@@ -14,6 +14,13 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": False,
+    # Noting the Python call site of every expression takes most of the time spent building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
     """Start a session. Without `master`, the one given to `spark-submit` applies.
@@ -23,8 +30,7 @@ def build_session(master: str | None = None, settings: Mapping[str, Any] | None
     builder = SparkSession.builder.appName("gaugeworks")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": False}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -37,45 +37,47 @@ class KeyedTable:
     `_commits` have to stay: they are the record of which deliveries were applied.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 0
-    ) -> None:
-        self._spark = spark
+    def __init__(self, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 0) -> None:
         self._path = path
         self._merge = merge
         self._max_pending = max_pending
+        # Being the only writer, an instance has to list the markers just once.
+        self._written: list[_Commit] | None = None
 
     def upsert(self, rows: DataFrame, delivery: int | None = None) -> bool:
         """Merge `rows` into the table. Returns False if that `delivery` number was applied before.
 
         Leave the number out only where merging the same rows twice does no harm.
         """
-        commits = self._commits()
+        spark = rows.sparkSession
+        if self._written is None:
+            self._written = self._commits(spark)
         label = "any" if delivery is None else str(delivery)
-        if delivery is not None and any(commit.delivery == label for commit in commits):
+        if delivery is not None and any(commit.delivery == label for commit in self._written):
             return False
 
-        current = _since_last_full(commits)
+        current = _since_last_full(self._written)
         kind = _CHANGES if 0 < len(current) <= self._max_pending else _FULL
         if kind == _FULL:
             if current:
-                rows = self._spark.read.schema(rows.schema).parquet(*self._folders(current)).unionByName(rows)
+                rows = spark.read.schema(rows.schema).parquet(*self._folders(current)).unionByName(rows)
             rows = self._merge(rows)
-        commit = _Commit(f"{len(commits):010d}", kind, label, uuid.uuid4().hex[:8])
+        commit = _Commit(f"{len(self._written):010d}", kind, label, uuid.uuid4().hex[:8])
         rows.write.parquet(*self._folders([commit]))
-        storage.create_marker(self._spark, f"{self._path}/_commits/{commit.name}")
+        storage.create_marker(spark, f"{self._path}/_commits/{commit.name}")
+        self._written.append(commit)
         return True
 
-    def read(self) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last delivery."""
-        current = _since_last_full(self._commits())
+        current = _since_last_full(self._commits(spark))
         if not current:
             raise FileNotFoundError(f"nothing has been delivered to {self._path}")
-        stored = self._spark.read.parquet(*self._folders(current))
+        stored = spark.read.parquet(*self._folders(current))
         return stored if len(current) == 1 else self._merge(stored)
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("_")) for name in storage.list_names(self._spark, f"{self._path}/_commits")]
+    def _commits(self, spark: SparkSession) -> list[_Commit]:
+        return [_Commit(*name.split("_")) for name in storage.list_names(spark, f"{self._path}/_commits")]
 
     def _folders(self, commits: list[_Commit]) -> list[str]:
         return [f"{self._path}/{commit.name}" for commit in commits]

@@ -6,7 +6,7 @@ They go through Hadoop's `FileSystem`, so they reach whatever storage the sessio
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,7 +38,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _strings(spark, paths))
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The same as `scan.inputFiles()`, but quick for many thousands of files."""
+    return _strings(scan.sparkSession, scan._jdf.inputFiles())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -67,3 +73,9 @@ def publish_folder(spark: SparkSession, parent: str, name: str, write: Callable[
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _strings(spark: SparkSession, java_array) -> list[str]:
+    """An array's elements as text, fetched in one call to the JVM instead of one each."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\n")
+    return joined.split("\n") if joined else []

@@ -38,11 +38,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     """
     path = table_path(data_dir, name)
     table = spark.read.parquet(path)
-    files = len(table.inputFiles())
+    files = len(storage.input_files(table))
     if files < batches:
         path = scratch_path(spark, name)
         write_segments(table, path, segment_size(spark, math.ceil(table.count() / batches)))
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+        files = len(storage.input_files(spark.read.schema(table.schema).parquet(path)))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
 
 

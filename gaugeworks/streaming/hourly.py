@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeworks.functions.numeric import present
 from gaugeworks.functions.readings import ALERT
 from gaugeworks.functions.times import utc_hour
 from gaugeworks.operators.decoding import message_readings
@@ -28,10 +29,10 @@ class HourlyReadings:
 
     def start(self, messages: DataFrame, interval_s: float | None = None) -> StreamingQuery:
         """Add the stream's readings to the totals, from where the last start left off."""
-        temperature = F.col("temperature")
+        table, temperature = self._table(), F.col("temperature")
         contributions = (
             message_readings(messages)
-            .dropna(subset=["sensor_id", "ts"])
+            .where(present("sensor_id", "ts"))
             .select(
                 "sensor_id",
                 utc_hour("ts").alias("hour_start"),
@@ -44,17 +45,18 @@ class HourlyReadings:
         )
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            self._table(batch.sparkSession).upsert(_add_up(batch), delivery=batch_id)
+            table.upsert(_add_up(batch), delivery=batch_id)
 
         return runner.start(contributions.writeStream.foreachBatch(write), self.checkpoint_path, interval_s)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The statistics as of the last finished micro-batch."""
         mean = F.try_divide("temperature_sum", "temperatures").alias("mean_temperature")
-        return self._table(spark).read().select("sensor_id", "hour_start", "readings", "alerts", mean, "max_temperature")
+        totals = self._table().read(spark)
+        return totals.select("sensor_id", "hour_start", "readings", "alerts", mean, "max_temperature")
 
-    def _table(self, spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, self.table_path, _add_up, PENDING_BATCHES)
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.table_path, _add_up, PENDING_BATCHES)
 
 
 def _add_up(parts: DataFrame) -> DataFrame:

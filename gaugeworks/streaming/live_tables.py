@@ -9,17 +9,19 @@ None of them uses a watermark: a late row counts however late it is.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeworks.functions.numeric import present
 from gaugeworks.functions.readings import MEASUREMENTS, alert_label, is_predicted_alert, is_usable
 from gaugeworks.functions.times import utc_date
 from gaugeworks.models.serving import score
 from gaugeworks.operators.decoding import decode_messages, is_reading, message_readings
-from gaugeworks.operators.selection import latest_per_key
+from gaugeworks.operators.selection import greatest_per_key
 from gaugeworks.sources.keyed_table import KeyedTable
 from gaugeworks.streaming import runner
 
@@ -41,10 +43,11 @@ class LiveTable:
 
     def start(self, aggregation: DataFrame, interval_s: float | None = None) -> StreamingQuery:
         """Run `aggregation` from where the last start left off, with the totals it had then."""
+        table = self._table()
 
         def write(changed: DataFrame, batch_id: int) -> None:
             versioned = changed.withColumn("_batch_id", F.lit(batch_id).cast("long"))
-            if not self._table(changed.sparkSession).upsert(versioned, delivery=batch_id):
+            if not table.upsert(versioned, delivery=batch_id):
                 # The rows are stored already, but only computing them commits the batch's state.
                 changed.write.save(format="noop", mode="append")
 
@@ -53,12 +56,11 @@ class LiveTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last finished micro-batch."""
-        return self._table(spark).read().drop("_batch_id")
+        return self._table().read(spark).drop("_batch_id")
 
-    def _table(self, spark: SparkSession) -> KeyedTable:
-        return KeyedTable(
-            spark, self.table_path, lambda rows: latest_per_key(rows, self.keys, ["_batch_id"]), PENDING_BATCHES
-        )
+    def _table(self) -> KeyedTable:
+        newest = partial(greatest_per_key, keys=self.keys, order=["_batch_id"])
+        return KeyedTable(self.table_path, newest, PENDING_BATCHES)
 
 
 def daily_intake(messages: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def latest_readings(messages: DataFrame) -> DataFrame:
     latest = F.max(F.struct("ts", "message_id", *MEASUREMENTS, "status"))
     return (
         message_readings(messages)
-        .dropna(subset=["sensor_id", "ts"])
+        .where(present("sensor_id", "ts"))
         .groupBy("sensor_id")
         .agg(
             *(latest[name].alias(name) for name in (*MEASUREMENTS, "status", "ts", "message_id")),

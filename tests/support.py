@@ -1,19 +1,48 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gaugeworks.functions.readings import READING_FIELDS
+
+READING_SCHEMA = "sensor_id long, temperature double, humidity double, pressure double, status string, ts timestamp"
+
 
 def at(seconds: float = 0.0) -> datetime:
     """An instant so many seconds into Monday, 3 March 2025, UTC."""
     return datetime(2025, 3, 3, tzinfo=UTC) + timedelta(seconds=seconds)
 
 
+def invented_readings(count: int, seed: int = 0) -> list[dict]:
+    """Readings an hour apart that are alerts when it is hot, or both damp and at low pressure."""
+    generator = random.Random(seed)
+    readings = []
+    for index in range(count):
+        temperature, humidity, pressure = generator.gauss(22, 6), generator.gauss(55, 14), generator.gauss(1010, 7)
+        alert = temperature > 29 or (humidity > 65 and pressure < 1008)
+        values = (index % 5, temperature, humidity, pressure, "ALERT" if alert else "NORMAL", at(3600 * index))
+        readings.append(dict(zip(READING_FIELDS, values)))
+    return readings
+
+
+def pairwise_auc(labels, scores) -> float:
+    """The area under the ROC curve by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores)
+    return float((np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2)
+
+
+def files_under(folder: str | Path) -> dict[str, bytes]:
+    """The content of every file in or below a folder, by relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A result as tuples, with timestamps that know their zone."""
     return _tuples(frame.toArrow())

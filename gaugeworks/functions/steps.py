@@ -1,0 +1,30 @@
+"""Step functions of a numeric column, evaluated by binary search in generated code."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def step_number(column: str, edges: Sequence[float]) -> Column:
+    """Position of the first of the sorted `edges` that the value doesn't exceed.
+
+    A value above all edges gets `len(edges)`, and so do null and NaN.
+    """
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"if(`{column}` <= {_literal(edges[middle])}, {search(low, middle)}, {search(middle + 1, high)})"
+
+    return F.expr(search(0, len(edges)))
+
+
+def step_value(values: Sequence[float], step: Column) -> Column:
+    """The element of `values` at position `step`."""
+    return F.expr(f"array({', '.join(map(_literal, values))})")[step.cast("int")]
+
+
+def _literal(value: float) -> str:
+    return f"double('{value!r}')"

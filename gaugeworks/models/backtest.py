@@ -1,13 +1,12 @@
 """Trials that show how a model would have done: against another kind, and week after week."""
 
-import datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.numeric import present
-from gaugeworks.functions.readings import ALERT, MEASUREMENTS, is_usable
+from gaugeworks.functions.readings import ALERT, is_usable
 from gaugeworks.functions.times import utc_week
 from gaugeworks.models.forest import DEEP, SHALLOW, ForestSize, fit_forest
 from gaugeworks.models.logistic import fit_logistic
@@ -48,24 +47,25 @@ def compare_models(readings: DataFrame, key: str) -> DataFrame:
 def retrain_weekly(readings: DataFrame, model_path: str, size: ForestSize = SHALLOW) -> DataFrame:
     """For each week but the first, assess a forest fitted on everything before that week.
 
-    Nothing from the week or after it reaches its model, not even bin edges. Figures are null if
-    the training or the test rows lack a class. The last week's model is stored at `model_path`.
+    Nothing from the week or after it reaches its model, not even bin edges, so every week reads
+    its own past. Figures are null if the training or the test rows lack a class. The last week's
+    model is stored at `model_path`.
     """
-    spark = readings.sparkSession
-    week_start = F.col("week_start")
-    usable = readings.where(is_usable()).select(*MEASUREMENTS, "status", utc_week("ts").alias("week_start"))
-    weekly = usable.where(present("week_start")).groupBy(week_start).agg(F.count("*"), F.count_if(F.col("status") == ALERT))
+    spark, ts = readings.sparkSession, F.col("ts")
+    usable = readings.where(is_usable() & ts.isNotNull())
+    weekly = usable.groupBy(utc_week(ts)).agg(F.count("*"), F.count_if(F.col("status") == ALERT))
     weeks = {week: _Counts(rows, alerts) for week, rows, alerts in sorted(weekly.collect())}
 
-    def trial(week: datetime.date) -> tuple:
-        test = weeks[week]
-        train = _Counts(*map(sum, zip(*(counts for earlier, counts in weeks.items() if earlier < week))))
-        model = fit_forest(usable.where(week_start < week), size)
+    def trial(week: date) -> tuple:
+        past = [counts for earlier, counts in weeks.items() if earlier < week]
+        train, test = _Counts(sum(rows for rows, _ in past), sum(alerts for _, alerts in past)), weeks[week]
+        start = datetime(week.year, week.month, week.day, tzinfo=UTC)
+        model = fit_forest(usable.where(ts < start), size)
         if week == max(weeks):
             save_model(model, model_path)
         auc = accuracy = None
         if train.has_both_classes and test.has_both_classes:
-            auc, accuracy, _ = assess(model, usable.where(week_start == week))
+            auc, accuracy, _ = assess(model, usable.where((ts >= start) & (ts < start + timedelta(weeks=1))))
         return week, train.rows, test.rows, test.alerts, auc, accuracy
 
     return report_frame(

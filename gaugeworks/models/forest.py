@@ -9,19 +9,17 @@ Trees draw their bootstrap samples from cells rather than from single readings.
 """
 
 import itertools
-import math
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.readings import MEASUREMENTS, is_usable
-from gaugeworks.models.features import alert_probability, fit_classifier
+from gaugeworks.functions.steps import step_number, step_value
+from gaugeworks.models.features import fit_classifier
 from gaugeworks.models.splits import SEED
 from gaugeworks.session import materialize
 
@@ -52,10 +50,11 @@ def fit_forest(readings: DataFrame, size: ForestSize = SHALLOW, seed: int = SEED
 def tally_cells(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the usable readings as the `weight` of each cell, separately for each value of `by`."""
     usable = readings.where(is_usable())
-    medians = usable.approxQuantile(list(MEASUREMENTS), [(index + 0.5) / BINS for index in range(BINS)], _QUANTILE_ERROR)
+    bin_middles = [(index + 0.5) / BINS for index in range(BINS)]
+    medians = usable.approxQuantile(list(MEASUREMENTS), bin_middles, _QUANTILE_ERROR)
     if not all(medians):
         raise ValueError("there are no usable readings to train on")
-    binned = (F.expr(_nearest(name, sorted(set(values)))).alias(name) for name, values in zip(MEASUREMENTS, medians))
+    binned = (_nearest(name, sorted(set(values))).alias(name) for name, values in zip(MEASUREMENTS, medians))
     cell = [*by, "status", *MEASUREMENTS]
     return materialize(
         usable.groupBy(*by, "status", *binned)
@@ -79,68 +78,11 @@ def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
-def with_alert_probability(model: PipelineModel, readings: DataFrame) -> DataFrame:
-    """Add the forest's `alert_probability`, exactly as `model.transform` would give it.
-
-    Between its split points a forest is constant, and `BINS` limits them. So MLlib scores one
-    point in each of at most 32³ boxes, and a reading looks its box up in that broadcast table
-    instead of walking every tree. A missing measurement fails every test, like a very high one.
-    """
-    splits = _split_points(model)
-    box, sample_point, boxes = F.lit(0), [], 1
-    for name, points in splits.items():
-        box += F.expr(_step_function(name, points, [str(index) for index in range(len(points) + 1)])) * boxes
-        upper_ends = F.expr(f"array({', '.join(map(_double, [*points, math.inf]))})")
-        sample_point.append(upper_ends[(F.floor(F.col("_box") / boxes) % (len(points) + 1)).cast("int")].alias(name))
-        boxes *= len(points) + 1
-
-    samples = readings.sparkSession.range(boxes, numPartitions=_CELL_PARTITIONS).toDF("_box").select("_box", *sample_point)
-    table = model.transform(samples).select("_box", alert_probability())
-    if readings.isStreaming:
-        table = materialize(table)
-    looked_up = readings.withColumn("_box", box.cast("long")).join(F.broadcast(table), "_box", "left")
-    return looked_up.drop("_box")
-
-
-def is_binned_forest(model: PipelineModel) -> bool:
-    """Whether a model is a forest on the raw measurements with no more split points than `BINS` allows."""
-    *preparation, classifier = model.stages
-    return (
-        isinstance(classifier, RandomForestClassificationModel)
-        and [type(stage) for stage in preparation] == [VectorAssembler]
-        and tuple(preparation[0].getInputCols()) == MEASUREMENTS
-        and all(len(points) < BINS for points in _split_points(model).values())
-    )
-
-
-def _split_points(model: PipelineModel) -> dict[str, list[float]]:
-    """The thresholds that any tree compares each measurement with. PySpark exposes them only as text."""
-    tests = set(re.findall(r"If \(feature (\d+) <= (\S+)\)", model.stages[-1].toDebugString))
-    return {
-        name: sorted(float(threshold) for feature, threshold in tests if int(feature) == position)
-        for position, name in enumerate(MEASUREMENTS)
-    }
-
-
-def _nearest(column: str, centres: list[float]) -> str:
-    """SQL that moves a value to the nearest of the sorted `centres`.
+def _nearest(column: str, centres: list[float]) -> Column:
+    """The nearest of the sorted `centres` to a value.
 
     MLlib splits midway between the distinct values it sees, which is just where the nearest
     centre changes. So a fitted tree sends a raw reading the same way as the reading's cell.
     """
     edges = [lower / 2 + upper / 2 for lower, upper in itertools.pairwise(centres)]
-    return _step_function(column, edges, [_double(centre) for centre in centres])
-
-
-def _step_function(column: str, edges: list[float], results: list[str]) -> str:
-    """SQL for the result at the first of the sorted `edges` that the value doesn't exceed, else the last."""
-    if not edges:
-        return results[0]
-    middle = len(edges) // 2
-    lower = _step_function(column, edges[:middle], results[: middle + 1])
-    upper = _step_function(column, edges[middle + 1 :], results[middle + 1 :])
-    return f"if({column} <= {_double(edges[middle])}, {lower}, {upper})"
-
-
-def _double(value: float) -> str:
-    return f"double('{value!r}')"
+    return step_value(centres, step_number(column, edges))

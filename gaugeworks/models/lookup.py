@@ -1,0 +1,62 @@
+"""Scoring with a forest by table lookup, several times faster than walking its trees.
+
+A forest's split points cut the space of measurements into boxes, and within a box it is constant.
+So MLlib scores one point per box, and a reading only has to find its box. The probabilities are
+exactly those of `model.transform`.
+"""
+
+import math
+import re
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gaugeworks.functions.readings import MEASUREMENTS
+from gaugeworks.functions.steps import step_number, step_value
+from gaugeworks.models.features import alert_probability
+from gaugeworks.session import materialize
+
+# The table is broadcast, so it is only built up to this size. A forest with 32 bins has at most 32³ boxes.
+MOST_BOXES = 65_536
+
+_BOXES_PER_TASK = 8_192
+
+
+def with_alert_probability(model: PipelineModel, readings: DataFrame) -> DataFrame:
+    """Add `alert_probability`: by lookup where the model allows it, otherwise row by row."""
+    splits = _split_points(model)
+    if splits is None or math.prod(len(points) + 1 for points in splits.values()) > MOST_BOXES:
+        return model.transform(readings).select(*readings.columns, alert_probability())
+
+    # Boxes are numbered in mixed radix, with one digit per measurement.
+    box_of_reading, corner_of_box, boxes = F.lit(0).cast("long"), [], 1
+    for name, points in splits.items():
+        box_of_reading += step_number(name, points) * boxes
+        digit = F.floor(F.col("_box") / boxes) % (len(points) + 1)
+        corner_of_box.append(step_value([*points, math.inf], digit).alias(name))
+        boxes *= len(points) + 1
+
+    numbers = readings.sparkSession.range(boxes, numPartitions=math.ceil(boxes / _BOXES_PER_TASK)).toDF("_box")
+    table = model.transform(numbers.select("_box", *corner_of_box)).select("_box", alert_probability())
+    if readings.isStreaming:
+        table = materialize(table)
+    return readings.withColumn("_box", box_of_reading).join(F.broadcast(table), "_box", "left").drop("_box")
+
+
+def _split_points(model: PipelineModel) -> dict[str, list[float]] | None:
+    """The thresholds that each measurement is compared with; None unless this is a forest on the raw three."""
+    *preparation, classifier = model.stages
+    inputs = [tuple(stage.getInputCols()) if isinstance(stage, VectorAssembler) else None for stage in preparation]
+    if inputs != [MEASUREMENTS] or not isinstance(classifier, RandomForestClassificationModel):
+        return None
+    # PySpark shows a tree's nodes only as text.
+    tests = set(re.findall(r"If \(feature (\d+) <= (\S+)\)", classifier.toDebugString))
+    if not tests:
+        return None
+    return {
+        name: sorted(float(threshold) for feature, threshold in tests if int(feature) == position)
+        for position, name in enumerate(MEASUREMENTS)
+    }

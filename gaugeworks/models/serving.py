@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.readings import is_complete, is_usable
-from gaugeworks.models import forest
-from gaugeworks.models.features import alert_probability
+from gaugeworks.models.lookup import with_alert_probability
 from gaugeworks.operators import evaluation
 from gaugeworks.session import materialize
 
@@ -34,12 +33,10 @@ def load_model(path: str) -> PipelineModel:
 def score(model: PipelineModel, readings: DataFrame) -> DataFrame:
     """Add `incomplete`, `alert_probability` and `prediction` to a table or a stream.
 
-    No row is dropped: a forest also scores readings with missing measurements, which are flagged.
+    No row is dropped. A forest treats a missing measurement like a very high one, so predictions
+    on rows flagged `incomplete` deserve less trust.
     """
-    if forest.is_binned_forest(model):
-        scored = forest.with_alert_probability(model, readings)
-    else:
-        scored = model.transform(readings).select(*readings.columns, alert_probability())
+    scored = with_alert_probability(model, readings)
     prediction = (F.col("alert_probability") > 0.5).cast("double")
     return scored.withColumns({"incomplete": ~is_complete(), "prediction": prediction})
 

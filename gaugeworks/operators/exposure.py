@@ -37,6 +37,7 @@ def _steps(readings: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """
     known = readings.where(present(*by, "ts")).where(is_finite(value))
     points = ordered.split_into_blocks(known, by, "ts").groupBy(*by, ordered.BLOCK, "ts").agg(F.avg(value).alias(value))
-    paired = ordered.scan(points, by, "ts", {"_ts": ordered.previous("ts", "ts"), "_value": ordered.previous(value, "ts")})
+    point_before = {"_ts": ordered.previous("ts", "ts"), "_value": ordered.previous(value, "ts")}
+    paired = ordered.scan(points, by, "ts", point_before)
     trapezoid = seconds_between("_ts", "ts") * (F.col("_value") + F.col(value)) / 2
     return paired.withColumn("step_area", F.coalesce(trapezoid, F.lit(0.0))).drop("_ts", "_value")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import parse_number
+from gaugeworks.operators.selection import top_per_key
 from gaugeworks.session import materialize
 
 # The labels that the integration programs print before each figure.
@@ -75,24 +76,22 @@ def audit_results(runs: DataFrame) -> DataFrame:
     """
     integral, count = F.col("integral"), F.col("count")
     results = materialize(
-        runs.groupBy("experiment_id", "integral").agg(F.count("*").alias("count"), F.min("log_id").alias("first_log"))
+        runs.groupBy("experiment_id", integral).agg(F.count("*").alias("count"), F.min("log_id").alias("first_log"))
     )
-    usual = (
-        results.where(integral.isNotNull())
-        .groupBy("experiment_id")
-        .agg(F.min_by(integral, F.struct(-count, integral)).alias("usual_integral"))
+    printed = F.when(integral.isNotNull(), count).otherwise(0)
+    summary = results.groupBy("experiment_id").agg(
+        F.sum(count).alias("runs"),
+        F.sum(count - printed).alias("missing_runs"),
+        F.min_by(integral, F.struct(-printed, integral)).alias("usual_integral"),
+        (F.sum(printed) - F.max(printed)).alias("deviating_runs"),
     )
-    deviates = integral != F.col("usual_integral")
+    # Only one result is the usual one, so the first deviation is among the first two results to appear.
+    earliest = top_per_key(results.where(integral.isNotNull()), ["experiment_id"], [F.asc("first_log")], 2, "place")
+    first_deviation = F.min(F.when(integral != F.col("usual_integral"), F.col("first_log")))
     return (
-        results.join(usual, "experiment_id", "left")
-        .groupBy("experiment_id")
-        .agg(
-            F.sum(count).alias("runs"),
-            F.sum(F.when(integral.isNull(), count).otherwise(0)).alias("missing_runs"),
-            F.min("usual_integral").alias("usual_integral"),
-            F.sum(F.when(deviates, count).otherwise(0)).alias("deviating_runs"),
-            F.min(F.when(deviates, F.col("first_log"))).alias("first_deviating_log"),
-        )
+        summary.join(earliest, "experiment_id", "left")
+        .groupBy(*summary.columns)
+        .agg(first_deviation.alias("first_deviating_log"))
     )
 
 

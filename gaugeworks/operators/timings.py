@@ -32,11 +32,11 @@ def parse_timing_files(files: DataFrame) -> DataFrame:
     tags = [name for name in files.columns if name != "file_text"]
     lines = F.filter(F.split("file_text", r"\r?\n"), lambda line: line.rlike(r"\S"))
     header = F.transform(F.split(F.get("_lines", 0), ","), lambda name: F.trim(name))
-    positions = F.struct(*(F.array_position("_header", title).cast("int").alias(name) for name, title in HEADERS.items()))
+    positions = [F.array_position("_header", title).cast("int").alias(name) for name, title in HEADERS.items()]
     split = (
         files.select(*tags, once_per_row(lines).alias("_lines"))
         .withColumn("_header", header)
-        .select(*tags, "_lines", positions.alias("_positions"))
+        .select(*tags, "_lines", F.struct(*positions).alias("_positions"))
         .select(*tags, "_positions", F.explode(F.slice("_lines", 2, F.size("_lines"))).alias("_line"))
         .withColumn("_fields", once_per_row(F.split("_line", ",")))
     )

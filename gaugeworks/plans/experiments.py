@@ -17,7 +17,7 @@ def run_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_of_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timing table: the best time of each configuration."""
-    return write_timing_table(read_table(spark, data_dir, "run_logs"), scratch_path(spark, "timings"))
+    return write_timing_table(read_table(spark, data_dir, "run_logs", spread=True), scratch_path(spark, "timings"))
 
 
 def fastest_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def serial_fraction_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_logs.scrape(read_table(spark, data_dir, "run_logs"))
+    return run_logs.scrape(read_table(spark, data_dir, "run_logs", spread=True))
 
 
 def _timings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timings.parse_timing_files(read_table(spark, data_dir, "timing_files"))
+    return timings.parse_timing_files(read_table(spark, data_dir, "timing_files", spread=True))

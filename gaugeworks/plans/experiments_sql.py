@@ -41,8 +41,9 @@ LEFT JOIN (
 GROUP BY experiment_id, usual_integral"""
 
 _VERSION_PAIRS = f"""
-FROM (SELECT experiment_id, workers, code_version AS version_a, {side_moments(1, "seconds")} FROM {_RUNS} GROUP BY 1, 2, 3)
-JOIN (SELECT experiment_id, workers, code_version AS version_b, {side_moments(2, "seconds")} FROM {_RUNS} GROUP BY 1, 2, 3)
+WITH runs AS {_RUNS}
+FROM (SELECT experiment_id, workers, code_version AS version_a, {side_moments(1, "seconds")} FROM runs GROUP BY ALL)
+JOIN (SELECT experiment_id, workers, code_version AS version_b, {side_moments(2, "seconds")} FROM runs GROUP BY ALL)
     USING (experiment_id, workers)
 WHERE version_a < version_b AND n1 > 0 AND n2 > 0"""
 

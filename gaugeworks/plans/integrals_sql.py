@@ -22,7 +22,8 @@ SELECT request_id,
     integral, n_points
 FROM integration_requests
 LEFT JOIN (
-    SELECT request_id, fsum(area) AS integral, count(*) + 1 AS n_points FROM {_trapezoids(_STANDARD)} GROUP BY request_id
+    SELECT request_id, fsum(area) AS integral, count(*) + 1 AS n_points
+    FROM {_trapezoids(_STANDARD)} GROUP BY request_id
 ) USING (request_id)"""
 
 TRAPEZOID_SLICES_JOB = f"""
@@ -39,7 +40,8 @@ LEFT JOIN (
 CUSTOM_INTEGRAND = f"""
 SELECT request_id, 'steeper' AS integrand, integral
 FROM integration_requests
-LEFT JOIN (SELECT request_id, fsum(area) AS integral FROM {_trapezoids(_STEEPER)} GROUP BY request_id) USING (request_id)
+LEFT JOIN (SELECT request_id, fsum(area) AS integral FROM {_trapezoids(_STEEPER)} GROUP BY request_id)
+    USING (request_id)
 WHERE {_VALID}
 UNION ALL
 SELECT request_id, 'line', (bound_b - bound_a) * (bound_a + bound_b + 1) FROM integration_requests WHERE {_VALID}"""

@@ -54,12 +54,14 @@ def feature_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's side of the repeatable 80/20 split."""
-    return _readings(spark, data_dir).select("reading_id", "status", splits.split_name("reading_id").alias("split_name"))
+    split_name = splits.split_name("reading_id").alias("split_name")
+    return _readings(spark, data_dir).select("reading_id", "status", split_name)
 
 
 def forest_fit_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one forest on the training split and score the usable readings of both splits."""
-    return _scored_splits(spark, data_dir).select("reading_id", "label", "split_name", "alert_probability", "prediction")
+    scored = _scored_splits(spark, data_dir)
+    return scored.select("reading_id", "label", "split_name", "alert_probability", "prediction")
 
 
 def predictions_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """What the queries of `learning` return, as DuckDB SQL, where no fitted model is involved."""
 
 LABEL_INDEX = """
-SELECT reading_id, status, label, CAST(CASE status WHEN 'NORMAL' THEN 0 WHEN 'ALERT' THEN 1 END AS DOUBLE) AS fixed_label
+SELECT reading_id, status, label,
+    CAST(CASE status WHEN 'NORMAL' THEN 0 WHEN 'ALERT' THEN 1 END AS DOUBLE) AS fixed_label
 FROM sensor_readings
 JOIN (
     SELECT status, CAST(row_number() OVER (ORDER BY count(*) DESC, status) - 1 AS DOUBLE) AS label

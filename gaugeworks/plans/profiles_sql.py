@@ -3,8 +3,14 @@
 from gaugeworks.plans.shared_sql import MESSAGE_READINGS, USABLE, side_moments, welch
 
 _ONE_ROW_PER_MEASUREMENT = """
-    unnest(['temperature', 'humidity', 'pressure']) AS measurement, unnest([temperature, humidity, pressure]) AS value"""
-_HISTORY_VALUES = f"(SELECT sensor_id, status, {_ONE_ROW_PER_MEASUREMENT} FROM sensor_readings)"
+    unnest(['temperature', 'humidity', 'pressure']) AS measurement,
+    unnest([temperature, humidity, pressure]) AS value"""
+
+# The added reading has no values; it keeps all three measurements present if the table is empty.
+_HISTORY_VALUES = f"""(
+    SELECT sensor_id, status, {_ONE_ROW_PER_MEASUREMENT}
+    FROM (FROM sensor_readings UNION ALL BY NAME SELECT NULL AS sensor_id))"""
+
 _CLASS_COUNTS = "count(*) FILTER (status = 'NORMAL') AS normal_count, count(*) FILTER (status = 'ALERT') AS alert_count"
 
 HISTORY_COMPLETENESS = f"""

@@ -44,7 +44,8 @@ SELECT zone_name, count(epoch_s) AS period_rows,
     count(*) FILTER (isfinite(rating) AND rating > 3) AS above_rows,
     count(*) FILTER (isfinite(rating) AND rating < 3) AS below_rows,
     avg(rating) FILTER (isfinite(rating)) AS mean_rating
-FROM (VALUES ('UTC', 0), ('America/Los_Angeles', -420), ('Europe/London', 60), ('Asia/Kolkata', 330)) z(zone_name, ahead)
+FROM (VALUES ('UTC', 0), ('America/Los_Angeles', -420), ('Europe/London', 60), ('Asia/Kolkata', 330))
+    AS zones(zone_name, ahead)
 LEFT JOIN ratings
     ON epoch_s >= epoch(DATE '2014-04-01') - 60 * ahead AND epoch_s < epoch(DATE '2014-07-01') - 60 * ahead
 GROUP BY zone_name"""
@@ -56,7 +57,8 @@ FROM ({RATINGS_CALENDAR_COLUMNS}) WHERE rating_date IS NOT NULL AND {_IN_A_COHOR
 GROUP BY ALL"""
 
 RATINGS_DISTINCT_COUNTS = f"""
-SELECT CASE WHEN grouping(rating_year) = 1 THEN 'all' ELSE coalesce(CAST(rating_year AS VARCHAR), 'unknown') END AS period,
+SELECT CASE WHEN grouping(rating_year) = 1 THEN 'all'
+        ELSE coalesce(CAST(rating_year AS VARCHAR), 'unknown') END AS period,
     count(*) AS row_count, count(DISTINCT product_id) AS unique_products, count(DISTINCT user_id) AS unique_users
 FROM ({RATINGS_CALENDAR_COLUMNS}) GROUP BY ROLLUP (rating_year)"""
 
@@ -78,7 +80,8 @@ SELECT product_id, n2 AS n_before, n1 AS n_after, mean2 AS mean_before, mean1 AS
 FROM {welch(_PRODUCT_SUMMARIES)}"""
 
 PRODUCT_SHIFT_DISCOVERIES = f"""
-SELECT product_id, mean_change, p_value, min(scaled) OVER (ORDER BY p_value DESC) AS q_value, q_value <= 0.05 AS discovery
+SELECT product_id, mean_change, p_value, min(scaled) OVER (ORDER BY p_value DESC) AS q_value,
+    q_value <= 0.05 AS discovery
 FROM (
     SELECT product_id, mean_after - mean_before AS mean_change, p_value,
         p_value * count(*) OVER () / count(*) OVER (ORDER BY p_value) AS scaled

@@ -65,7 +65,8 @@ SELECT record_id, run_id, sensor_id, temperature, humidity, pressure, ts, kafka_
 FROM scored_readings WHERE prediction = 1"""
 
 MOST_ALERTED_SENSORS = f"""
-SELECT event_date, CAST(row_number() OVER (PARTITION BY event_date ORDER BY alerts DESC, sensor_id) AS INTEGER) AS alert_rank,
+SELECT event_date,
+    CAST(row_number() OVER (PARTITION BY event_date ORDER BY alerts DESC, sensor_id) AS INTEGER) AS alert_rank,
     sensor_id, records, alerts, 100 * alerts / records AS alert_pct
 FROM (
     SELECT {utc_day("ts")} AS event_date, sensor_id, count(DISTINCT record_id) AS records,
@@ -79,5 +80,6 @@ SELECT record_id, run_id, batch_id, process_time, prediction, alert_probability,
     count(*) OVER (PARTITION BY record_id) AS copies
 FROM scored_readings
 QUALIFY row_number() OVER (
-    PARTITION BY record_id ORDER BY process_time DESC, run_id DESC, batch_id DESC, prediction DESC, alert_probability DESC
+    PARTITION BY record_id
+    ORDER BY process_time DESC, run_id DESC, batch_id DESC, prediction DESC, alert_probability DESC
 ) = 1"""

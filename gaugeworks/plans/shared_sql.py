@@ -77,10 +77,12 @@ def array_records(texts: str) -> str:
 
 
 PAYLOAD_RECORDS = array_records("""
-    SELECT payload_id, CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN '[' || body || ']' ELSE body END AS text
+    SELECT payload_id,
+        CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN '[' || body || ']' ELSE body END AS text
     FROM sensor_payloads""")
 
-HISTORY_RECORDS = array_records("SELECT file_name, file_text AS text FROM history_files WHERE suffix(file_name, '.json')")
+HISTORY_RECORDS = array_records("""
+    SELECT file_name, file_text AS text FROM history_files WHERE suffix(file_name, '.json')""")
 
 DECODED_MESSAGES = rf"""(
     SELECT message_id, kafka_ts,
@@ -88,7 +90,8 @@ DECODED_MESSAGES = rf"""(
             WHEN kind = 'OBJECT' THEN 'reading' WHEN kind = 'ARRAY' THEN 'array' ELSE 'malformed' END AS outcome,
         {reading_fields()}
     FROM (
-        SELECT *, json_type(TRY_CAST(text AS JSON)) AS kind, CASE WHEN kind = 'OBJECT' THEN TRY_CAST(text AS JSON) END AS record
+        SELECT *, json_type(TRY_CAST(text AS JSON)) AS kind,
+            CASE WHEN kind = 'OBJECT' THEN TRY_CAST(text AS JSON) END AS record
         FROM (SELECT *, TRY(decode(msg_value)) AS text FROM sensor_messages)
     ))"""
 

@@ -9,7 +9,8 @@ STREAM_DECODE_DRAIN = f"SELECT * FROM {MESSAGE_READINGS}"
 
 STREAM_HOURLY_READINGS = f"""
 SELECT sensor_id, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start, count(*) AS readings,
-    count(*) FILTER (status = 'ALERT') AS alerts, avg(temperature) AS mean_temperature, max(temperature) AS max_temperature
+    count(*) FILTER (status = 'ALERT') AS alerts,
+    avg(temperature) AS mean_temperature, max(temperature) AS max_temperature
 FROM {_PLACED_READINGS} GROUP BY ALL"""
 
 STREAM_LATEST_READING = f"""

@@ -11,6 +11,9 @@ from gaugeworks.sources import storage
 _SMALLEST_SEGMENT = 4_000
 _LARGEST_SEGMENT = 1_000_000
 
+# Sinks hold a micro-batch while they write it, so its size follows the cluster rather than the table.
+_FILES_PER_TASK_SLOT = 8
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in a data folder."""
@@ -32,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Replay a whole table as a stream of about `batches` micro-batches.
+    """Replay a whole table as a stream of about `batches` micro-batches, or more if those would be huge.
 
     A table of enough files is streamed where it lies; any other is first copied into segments.
     """
@@ -43,7 +46,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
         path = scratch_path(spark, name)
         write_segments(table, path, segment_size(spark, math.ceil(table.count() / batches)))
         files = len(storage.input_files(spark.read.schema(table.schema).parquet(path)))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+    files_per_batch = min(math.ceil(files / batches), _FILES_PER_TASK_SLOT * parallelism(spark))
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def segment_size(spark: SparkSession, batch_rows: int) -> int:

@@ -29,7 +29,8 @@ def test_p_value_matches_the_closed_forms_for_one_and_two_degrees_of_freedom(spa
     ts = [1e-9, 0.3, 1.0, -2.0, 50.0, 1e12]
     cauchy = [2 / math.pi * math.atan(1 / abs(t)) for t in ts]
     two = [2 / (math.sqrt(2 + t * t) * (math.sqrt(2 + t * t) + abs(t))) for t in ts]
-    assert p_values(spark, [(t, dof) for dof in (1.0, 2.0) for t in ts]) == pytest.approx(cauchy + two, rel=1e-12, abs=0)
+    cases = [(t, dof) for dof in (1.0, 2.0) for t in ts]
+    assert p_values(spark, cases) == pytest.approx(cauchy + two, rel=1e-12, abs=0)
 
 
 def test_p_value_tends_to_the_normal_one_for_huge_samples(spark):
@@ -73,13 +74,16 @@ def test_tiles_produce_every_pair_once(spark, by):
     names = [f"g{index}" for index in range(12)] + ["", "￿", "\U0001f600"]
     samples = {name: [generator.gauss(0, 1) for _ in range(4)] for name in names}
     rows = [(1, name, value) for name, values in samples.items() for value in values]
-    frame = spark.createDataFrame([*rows, (1, None, 1.0), (1, "unmeasured", math.nan)], "site int, name string, x double")
+    rows += [(1, None, 1.0), (1, "unmeasured", math.nan)]
+    frame = spark.createDataFrame(rows, "site int, name string, x double")
 
     def t_stat(a, b):
-        return (statistics.mean(a) - statistics.mean(b)) / math.sqrt((statistics.variance(a) + statistics.variance(b)) / 4)
+        error = math.sqrt((statistics.variance(a) + statistics.variance(b)) / 4)
+        return (statistics.mean(a) - statistics.mean(b)) / error
 
     expected = [(a, b, t_stat(samples[a], samples[b])) for a, b in itertools.combinations(sorted(names), 2)]
-    assert_rows(pairwise_welch_tests(frame, "name", "x", by, tile_size=4).select("group_a", "group_b", "t_stat"), expected)
+    tests = pairwise_welch_tests(frame, "name", "x", by, tile_size=4)
+    assert_rows(tests.select("group_a", "group_b", "t_stat"), expected)
 
 
 def test_q_values_follow_the_step_up_rule_and_agree_within_ties(spark):

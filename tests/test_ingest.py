@@ -38,7 +38,8 @@ def ingest(spark, store, bodies, batch_name=None):
 
 def test_scan_reads_sound_files_and_names_the_malformed_ones(spark, history_folder, caplog):
     records = scan_history(spark, history_folder).select("file_name", "sensor_id", "status")
-    assert_rows(records, [("batch-1.json", 1, None), ("batch-1.json", None, "ALERT"), ("batch 2+ü%20.json", None, None)])
+    expected = [("batch-1.json", 1, None), ("batch-1.json", None, "ALERT"), ("batch 2+ü%20.json", None, None)]
+    assert_rows(records, expected)
     assert sorted(record.args[0] for record in caplog.records) == ["cut.json", "empty.json", "lone.json"]
 
 

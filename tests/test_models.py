@@ -8,7 +8,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.readings import MEASUREMENTS
+from gaugeworks.functions.readings import MEASUREMENTS, alert_label
 from gaugeworks.models import backtest, features, forest, logistic, serving, splits, tuning
 from tests.support import READING_SCHEMA, assert_rows, at, invented_readings, pairwise_auc, rows_of
 
@@ -61,7 +61,8 @@ def test_labels_follow_frequency_then_code_point_and_skip_unseen_values(spark, b
 
 def test_cells_account_for_every_usable_reading_and_stay_bounded(spark):
     noise = [(F.xxhash64("id", F.lit(name)) / 2.0**63).alias(name) for name in MEASUREMENTS]
-    readings = spark.range(400_000).select(*noise, F.when(F.col("id") < 100_000, "ALERT").otherwise("NORMAL").alias("status"))
+    status = F.when(F.col("id") < 100_000, "ALERT").otherwise("NORMAL").alias("status")
+    readings = spark.range(400_000).select(*noise, status)
     cells = forest.tally_cells(readings)
     assert cells.count() <= 2 * forest.BINS**3
     assert_rows(cells.groupBy("status").sum("weight"), [("ALERT", 100_000), ("NORMAL", 300_000)])
@@ -124,7 +125,7 @@ def test_search_prefers_the_better_forest_and_on_a_tie_the_smaller(history):
     assert search.best.size == (3, 6) == (search.model.stages[-1].getNumTrees, search.model.stages[-1].getMaxDepth())
     assert sum(search.fold_rows) == 3000
 
-    obvious = history.withColumns({name: (F.col("status") == "ALERT").cast("double") + F.col(name) / 1e4 for name in MEASUREMENTS})
+    obvious = history.withColumns({name: alert_label() + F.col(name) / 1e4 for name in MEASUREMENTS})
     tied = tuning.cross_validate(obvious.where("sensor_id IS NOT NULL"), "ts", grid)
     assert [candidate.mean_auc for candidate in tied.candidates] == [1.0, 1.0]
     assert tied.best.size == (3, 1)
@@ -162,7 +163,8 @@ def test_weekly_models_know_nothing_of_their_own_week(spark, tmp_path):
         reading["status"] = "NORMAL"
     undated = {**readings[0], "ts": None}
 
-    second, reversed_week, quiet_week = rows_of(backtest.retrain_weekly(table(spark, [*readings, undated]), str(tmp_path)))
+    weeks = backtest.retrain_weekly(table(spark, [*readings, undated]), str(tmp_path))
+    second, reversed_week, quiet_week = rows_of(weeks)
     assert second[:3] == (at(3600 * week).date(), week, week)
     assert second[4] > 0.9
     assert reversed_week[4] < 0.1

@@ -26,7 +26,8 @@ def test_latency_cuts_both_times_before_subtracting(spark):
 
 def test_throughput_counts_from_the_start_of_each_run(spark):
     rows = [(1, 4, at(2), at(1))] * 100 + [(1, 9, at(5), at(0))] * 50 + [(2, 10, at(7), at(7))]
-    predictions = spark.createDataFrame(rows, "run_id long, batch_id long, process_time timestamp, run_started_at timestamp")
+    schema = "run_id long, batch_id long, process_time timestamp, run_started_at timestamp"
+    predictions = spark.createDataFrame(rows, schema)
     assert_rows(
         monitoring.running_throughput(predictions),
         [(1, 4, 100, 100, 2.0, 50.0), (1, 9, 50, 150, 5.0, 30.0), (2, 10, 1, 1, 0.0, None)],
@@ -34,12 +35,17 @@ def test_throughput_counts_from_the_start_of_each_run(spark):
 
 
 def test_report_weighs_batches_equally_and_the_service_summary_also_by_size(spark, tmp_path, caplog):
-    rows = [(1, 9, 3000.0, 1.005, math.inf, at()), (0, 1, 1000.0, None, None, at()), (1, 90, math.nan, None, None, at(1))]
+    rows = [
+        (1, 9, 3000.0, 1.005, math.inf, at()),
+        (0, 1, 1000.0, None, None, at()),
+        (1, 90, math.nan, None, None, at(1)),
+    ]
     metrics(spark, rows).write.parquet(str(tmp_path / "metrics"))
     with caplog.at_level("INFO", "gaugeworks"):
         report = report_inference(spark, str(tmp_path / "metrics"), listed=2)
     assert_rows(report, [(3, 100, 2000.0, 3000.0, 1000.0, 1.01, None)])
-    assert [line.split(", avg")[0] for line in caplog.messages] == ["batch_id=0, row_count=1", "batch_id=1, row_count=9"]
+    listed = [line.split(", avg")[0] for line in caplog.messages]
+    assert listed == ["batch_id=0, row_count=1", "batch_id=1, row_count=9"]
     assert_rows(monitoring.service_summary(metrics(spark, rows)), [(1, 3, 1, 100, 2000.0, 2800.0, 1.005, 1.005)])
 
 
@@ -52,7 +58,10 @@ def test_an_older_delivery_never_replaces_a_newer_row(spark, tmp_path):
 
 
 def test_repair_keeps_the_last_scoring_in_a_table_that_is_read_by_class(spark, tmp_path):
-    schema = "record_id long, run_id long, batch_id long, process_time timestamp, prediction double, alert_probability double"
+    schema = (
+        "record_id long, run_id long, batch_id long, process_time timestamp, prediction double, "
+        "alert_probability double"
+    )
     rows = [(1, 9, 0, at(0), 1.0, 0.9)] * 2 + [(1, 2, 0, at(5), 0.0, None), (2, 1, 0, at(0), 1.0, 0.8)]
     repaired = repair_replays(spark.createDataFrame(rows, schema), str(tmp_path / "repaired"))
     assert_rows(repaired, [(*rows[2], 3), (*rows[3], 1)])
@@ -64,7 +73,8 @@ def test_repair_keeps_the_last_scoring_in_a_table_that_is_read_by_class(spark, t
 def test_most_alerted_sensors_count_a_replayed_record_once(spark):
     rows = [(1, 7, at(0), 1.0)] * 3 + [(2, 7, at(1), 0.0), (3, 5, at(2), 0.0), (3, 5, at(2), 1.0), (4, 9, at(3), 1.0)]
     others = [(5, 1, at(4), 0.0), (6, None, at(5), 1.0), (7, 2, None, 1.0), (8, 7, at(-0.5), 1.0)]
-    predictions = spark.createDataFrame(rows + others, "record_id long, sensor_id long, ts timestamp, prediction double")
+    schema = "record_id long, sensor_id long, ts timestamp, prediction double"
+    predictions = spark.createDataFrame(rows + others, schema)
     assert_rows(
         monitoring.most_alerted_sensors(predictions, k=2),
         [(at(-1).date(), 1, 7, 1, 1, 100.0), (at().date(), 1, 5, 1, 1, 100.0), (at().date(), 2, 7, 2, 1, 50.0)],
@@ -91,6 +101,11 @@ def test_audit_gives_the_first_reason_and_stores_usable_rows_apart(spark, tmp_pa
     readings = spark.createDataFrame([(id, x, 2.0, 3.0, status, None) for id, x, status in cases], READING_SCHEMA)
     assert_rows(
         audit_training_rows(readings, str(tmp_path / "audit")),
-        [("usable", 1, 0, 20.0), ("no_status", 1, 1, 20.0), ("unknown_status", 2, 2, 40.0), ("missing_feature", 1, 1, 20.0)],
+        [
+            ("usable", 1, 0, 20.0),
+            ("no_status", 1, 1, 20.0),
+            ("unknown_status", 2, 2, 40.0),
+            ("missing_feature", 1, 1, 20.0),
+        ],
     )
     assert_rows(spark.read.parquet(str(tmp_path / "audit" / "verdict=usable")), [(None, 1.0, 2.0, 3.0, "ALERT", None)])

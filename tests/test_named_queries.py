@@ -38,7 +38,8 @@ def test_estimated_reach_is_within_five_percent(spark, data_dir):
         FROM ({ratings_sql.RATINGS_CALENDAR_COLUMNS}) WHERE rating <> 3 AND rating_date IS NOT NULL GROUP BY ALL""",
         data_dir,
     )
-    for got, wanted in zip(sorted(rows_of(ratings.cohort_products_approx(spark, data_dir))), sorted(exact), strict=True):
+    estimated = rows_of(ratings.cohort_products_approx(spark, data_dir))
+    for got, wanted in zip(sorted(estimated), sorted(exact), strict=True):
         assert got[:4] == wanted[:4]
         assert got[4:] == pytest.approx(wanted[4:], rel=0.05, abs=2)
 
@@ -47,15 +48,15 @@ def test_measurement_percentiles_keep_their_rank_error(spark, data_dir):
     estimates = rows_of(profiles.measurement_quantiles_approx(spark, data_dir))
     assert len(estimates) == 21
     for name, pct, count, estimate in estimates:
-        values = [x for (x,) in sql_rows(f"SELECT {name} FROM sensor_readings WHERE isfinite({name}) ORDER BY 1", data_dir)]
+        values = sorted(x for (x,) in sql_rows(f"SELECT {name} FROM sensor_readings WHERE isfinite({name})", data_dir))
         assert count == len(values)
         assert_rank_is_close(values, estimate, pct / 100)
 
 
 def test_latency_percentiles_keep_their_rank_error(spark, data_dir):
     latencies = defaultdict(list)
-    timed = f"SELECT run_id, exact_latency_ms AS ms FROM ({services_sql.PREDICTION_LATENCY}) WHERE ms NOTNULL ORDER BY ms"
-    for run_id, latency in sql_rows(timed, data_dir):
+    timed = f"SELECT run_id, exact_latency_ms AS ms FROM ({services_sql.PREDICTION_LATENCY}) WHERE ms IS NOT NULL"
+    for run_id, latency in sorted(sql_rows(timed, data_dir)):
         latencies[run_id].append(latency)
     runs = rows_of(services.latency_quantiles_approx(spark, data_dir))
     assert len(runs) == len(latencies)

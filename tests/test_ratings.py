@@ -32,7 +32,8 @@ def test_a_period_holds_its_first_and_last_second_only(spark):
 
 def test_period_bounds_follow_daylight_saving_and_the_turn_of_the_year(spark):
     start, end = JULY_1 - 3600, 1420070400
-    assert times_within(spark, Period(2014, 7, 12, "Europe/London"), [start - 1, start, end - 1, end]) == [start, end - 1]
+    second_half = Period(2014, 7, 12, "Europe/London")
+    assert times_within(spark, second_half, [start - 1, start, end - 1, end]) == [start, end - 1]
 
 
 def test_months_must_ascend():
@@ -105,10 +106,8 @@ def test_merged_loads_equal_one_pass_in_any_order_and_ignore_repeats(spark, tmp_
     generator = random.Random(5)
     # Values this far from zero would lose their whole variance in a sum of squares.
     loads = {load: [1e9 + generator.random() for _ in range(size)] for load, size in {1: 40, 2: 1, 3: 0, 4: 7}.items()}
-    merged = [
-        merge_ratings_load(rated(spark, [("p", x, 0) for x in loads[load]] + [(f"only{load}", 1.0, 0)]), load, str(tmp_path))
-        for load in (2, 4, 2, 1, 3, 4)
-    ]
+    rows = {load: [("p", x, 0) for x in values] + [(f"only{load}", 1.0, 0)] for load, values in loads.items()}
+    merged = [merge_ratings_load(rated(spark, rows[load]), load, str(tmp_path)) for load in (2, 4, 2, 1, 3, 4)]
     assert merged == [True, True, False, True, True, False]
     everything = [x for values in loads.values() for x in values]
     expected = [("p", "above", 48, statistics.fmean(everything), statistics.variance(everything), 4)]

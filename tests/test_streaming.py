@@ -81,7 +81,8 @@ def test_scoring_resumes_without_losing_or_repeating_anything(spark, topic, send
     service.start(topic.stream(spark)).awaitTermination()
 
     predictions = service.predictions(spark)
-    assert_rows(predictions.select("message_id", "batch_id", "incomplete"), [(0, 0, False), (1, 0, False), (3, 0, True), (4, 1, False)])
+    scored = [(0, 0, False), (1, 0, False), (3, 0, True), (4, 1, False)]
+    assert_rows(predictions.select("message_id", "batch_id", "incomplete"), scored)
     assert_rows(predictions.where("NOT incomplete").select("message_id", "prediction"), [(0, 1.0), (1, 0.0), (4, 1.0)])
     assert_rows(service.metrics(spark).select("batch_id", "row_count", "undecodable"), [(0, 3, 1), (1, 1, 2)])
     rebuilt = monitoring.batch_metrics(predictions, ["batch_id"])
@@ -167,7 +168,8 @@ def test_latest_reading_survives_a_replay_and_ignores_late_messages(spark, topic
         run()
     send({"sensor_id": 1, "ts": at(4), **MILD})
     run()
-    assert_rows(table.read(spark), [(1, None, None, None, None, at(5), 2, 3), (2, None, None, None, "ALERT", at(5), 1, 1)])
+    expected = [(1, None, None, None, None, at(5), 2, 3), (2, None, None, None, "ALERT", at(5), 1, 1)]
+    assert_rows(table.read(spark), expected)
 
 
 def test_cohort_test_is_published_after_each_batch_and_kept_over_restarts(spark, tmp_path):
@@ -183,7 +185,7 @@ def test_cohort_test_is_published_after_each_batch_and_kept_over_restarts(spark,
 
 def test_backlog_is_worked_off_within_the_rate_limit(spark, data_dir):
     deliveries = stream_rate_limit(spark, data_dir)
-    messages = "SELECT message_id, kafka_ts, CAST(octet_length(msg_value) AS INTEGER) AS value_bytes FROM sensor_messages"
+    messages = "SELECT message_id, kafka_ts, octet_length(msg_value)::INTEGER AS value_bytes FROM sensor_messages"
     assert_matches_sql(deliveries.drop("batch_limit", "batch_id"), messages, data_dir)
     sizes = Counter(row["batch_id"] for row in deliveries.where("batch_limit = 1000").collect())
     assert min(sizes) == 0

@@ -166,7 +166,7 @@ def _add_sensor_commands(command: Callable[..., ArgumentParser]) -> None:
     store = ArgumentParser(add_help=False)
     store.add_argument("store", help="folder for history, model, predictions, metrics and progress")
     payloads = ArgumentParser(add_help=False)
-    payloads.add_argument("payloads", help="file, folder or glob with one JSON payload per file")
+    payloads.add_argument("payloads", help="file or folder with one JSON payload per file")
     topic = ArgumentParser(add_help=False)
     topic.add_argument("--kafka-servers", help="use this broker instead of a topic of files in the store")
     topic.add_argument("--kafka-topic", default="sensor-readings")

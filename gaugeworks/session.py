@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -34,8 +36,23 @@ def build_session(master: str | None = None, settings: Mapping[str, Any] | None
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Number of tasks that keeps the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Number of tasks that keeps the session busy.
+
+    A cluster may not have all its executors yet, so there its shuffle width counts as well.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(_SHUFFLE_SETTING)))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the session's shuffle width for a moment. A stream started meanwhile keeps it."""
+    before = spark.conf.get(_SHUFFLE_SETTING)
+    spark.conf.set(_SHUFFLE_SETTING, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_SETTING, before)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,10 +62,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     the other machines could not see one.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        if not _is_local(spark):
+            raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="gaugeworks-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
@@ -85,3 +102,7 @@ def run_concurrently(spark: SparkSession, work: Callable, items: Iterable, threa
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -25,7 +25,7 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """A stored table with one row per key, kept current by one writer.
 
-    `merge` reduces rows to one per key and must give the same result however they are batched.
+    `merge` reduces rows to one per key, in the same schema, however they were batched before.
     Each delivery is written to a new folder and counts once an empty marker file names it, so
     readers see it whole or not at all.
 

@@ -23,7 +23,7 @@ def write_csv_table(rows: DataFrame, path: str) -> None:
 
 def write_predictions(predictions: DataFrame, path: str, mode: str = "append") -> None:
     """Write Parquet with one folder per predicted class, so that alerts can be read on their own."""
-    predictions.write.partitionBy("prediction").parquet(path, mode=mode)
+    predictions.write.partitionBy("prediction").option("partitionOverwriteMode", "static").parquet(path, mode=mode)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:

@@ -48,9 +48,9 @@ def input_files(scan: DataFrame) -> list[str]:
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Having no content, it appears whole or not at all."""
+    """Create an empty file, unless it exists. Having no content, it appears whole or not at all."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    system.createNewFile(location)
 
 
 def publish_folder(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> bool:

@@ -29,6 +29,7 @@ class HourlyReadings:
 
     def start(self, messages: DataFrame, interval_s: float | None = None) -> StreamingQuery:
         """Add the stream's readings to the totals, from where the last start left off."""
+        runner.prepare_tables(messages.sparkSession, self.checkpoint_path, self.table_path)
         table, temperature = self._table(), F.col("temperature")
         contributions = (
             message_readings(messages)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeworks.functions.readings import READING_FIELDS
 from gaugeworks.jobs.ingest import ingest_payloads
 from gaugeworks.operators.decoding import decode_messages, is_reading
-from gaugeworks.sources import storage
 from gaugeworks.sources.outputs import read_stored
 from gaugeworks.sources.topics import Topic
 from gaugeworks.streaming import runner
@@ -77,7 +76,7 @@ def log_deliveries(
     spark: SparkSession, topic: Topic, max_messages: int, table_path: str, checkpoint_path: str
 ) -> StreamingQuery:
     """Work off a topic, at most `max_messages` at a time, recording which batch delivered each message."""
-    storage.make_folder(spark, table_path)
+    runner.prepare_tables(spark, checkpoint_path, table_path)
     receipts = topic.stream(spark, max_messages).select(
         "message_id", "kafka_ts", F.length("msg_value").alias("value_bytes")
     )

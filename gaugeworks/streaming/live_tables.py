@@ -22,6 +22,7 @@ from gaugeworks.functions.times import utc_date
 from gaugeworks.models.serving import score
 from gaugeworks.operators.decoding import decode_messages, is_reading, message_readings
 from gaugeworks.operators.selection import greatest_per_key
+from gaugeworks.session import parallelism, shuffle_partitions
 from gaugeworks.sources.keyed_table import KeyedTable
 from gaugeworks.streaming import runner
 
@@ -35,15 +36,20 @@ class LiveTable:
 
     Spark's state store holds the totals, and each micro-batch upserts only the rows it changed.
     State is never evicted, so this suits keys that don't multiply over time: sensors or days.
+
+    Every micro-batch commits each of the `state_partitions`, even an idle one. The default is one
+    per task slot, and the number is fixed for good by the first start.
     """
 
     table_path: str
     checkpoint_path: str
     keys: Sequence[str] = ()
+    state_partitions: int | None = None
 
     def start(self, aggregation: DataFrame, interval_s: float | None = None) -> StreamingQuery:
         """Run `aggregation` from where the last start left off, with the totals it had then."""
-        table = self._table()
+        spark, table = aggregation.sparkSession, self._table()
+        runner.prepare_tables(spark, self.checkpoint_path, self.table_path)
 
         def write(changed: DataFrame, batch_id: int) -> None:
             versioned = changed.withColumn("_batch_id", F.lit(batch_id).cast("long"))
@@ -52,7 +58,8 @@ class LiveTable:
                 changed.write.save(format="noop", mode="append")
 
         writer = aggregation.writeStream.outputMode("update").foreachBatch(write)
-        return runner.start(writer, self.checkpoint_path, interval_s)
+        with shuffle_partitions(spark, self.state_partitions or parallelism(spark)):
+            return runner.start(writer, self.checkpoint_path, interval_s)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last finished micro-batch."""

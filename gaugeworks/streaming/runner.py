@@ -7,9 +7,11 @@ the source's rate limit, and ends by itself; with it, it starts a batch that oft
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugeworks.sources import storage
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 DEFAULT_INTERVAL_S = 10.0
@@ -26,6 +28,19 @@ def start(writer: DataStreamWriter, checkpoint_path: str, interval_s: float | No
     return writer.option("checkpointLocation", checkpoint_path).start()
 
 
+def prepare_tables(spark: SparkSession, checkpoint_path: str, *table_paths: str) -> None:
+    """Create the tables that a stream writes by batch number, and refuse to fill used ones afresh.
+
+    A new checkpoint numbers its batches from 0 again. In a table that has earlier batches, they
+    would be taken for replays and overwrite those or be dropped.
+    """
+    resuming = storage.exists(spark, f"{checkpoint_path}/metadata")
+    for path in table_paths:
+        if not resuming and storage.list_names(spark, path):
+            raise FileExistsError(f"{path} isn't empty, but there is no progress to resume at {checkpoint_path}")
+        storage.make_folder(spark, path)
+
+
 def run_for(query: StreamingQuery, seconds: float, grace_s: float = 60.0) -> None:
     """Let a query run for `seconds`, give the batch then in flight `grace_s` to finish, and stop it."""
     try:

@@ -104,9 +104,12 @@ def test_file_topic_ids_are_unique_and_rise_with_each_batch(spark, tmp_path):
     assert len({message["message_id"] for message in messages}) == 40
 
 
-def test_file_topic_refuses_a_limit_it_cannot_keep(spark, tmp_path):
+def test_file_topic_refuses_a_limit_that_its_files_may_exceed(spark, tmp_path):
     with pytest.raises(ValueError, match="limit of 10"):
         FileTopic(str(tmp_path), segment_messages=11).stream(spark, max_messages=10)
+    FileTopic(str(tmp_path), segment_messages=50).publish(spark.createDataFrame([("{}",)], "text string"), "large")
+    with pytest.raises(ValueError, match="up to 50 messages"):
+        FileTopic(str(tmp_path), segment_messages=5).stream(spark, max_messages=10)
 
 
 def test_kafka_options_name_broker_topic_start_and_limit():

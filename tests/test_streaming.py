@@ -155,8 +155,15 @@ def test_a_late_reading_corrects_its_hour_exactly_once(spark, topic, send, tmp_p
     assert_rows(hourly.read(spark), [(1, at(0), 3, 1, 20.0, 30.0), (1, at(month), 1, 0, None, None)])
 
 
+def test_a_new_checkpoint_is_refused_for_a_used_table(spark, topic, send, tmp_path):
+    send({"sensor_id": 1, "ts": at(0)})
+    HourlyReadings(str(tmp_path / "table"), str(tmp_path / "progress")).start(topic.stream(spark)).awaitTermination()
+    with pytest.raises(FileExistsError, match="no progress to resume"):
+        HourlyReadings(str(tmp_path / "table"), str(tmp_path / "elsewhere")).start(topic.stream(spark))
+
+
 def test_latest_reading_survives_a_replay_and_ignores_late_messages(spark, topic, send, tmp_path):
-    table = live_tables.LiveTable(str(tmp_path / "table"), str(tmp_path / "progress"), ["sensor_id"])
+    table = live_tables.LiveTable(str(tmp_path / "table"), str(tmp_path / "progress"), ["sensor_id"], 3)
 
     def run():
         table.start(live_tables.latest_readings(topic.stream(spark))).awaitTermination()
@@ -170,6 +177,8 @@ def test_latest_reading_survives_a_replay_and_ignores_late_messages(spark, topic
     run()
     expected = [(1, None, None, None, None, at(5), 2, 3), (2, None, None, None, "ALERT", at(5), 1, 1)]
     assert_rows(table.read(spark), expected)
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == table.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_cohort_test_is_published_after_each_batch_and_kept_over_restarts(spark, tmp_path):

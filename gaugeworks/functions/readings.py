@@ -18,6 +18,12 @@ ALERT = "ALERT"
 USABLE = "usable"
 
 
+def reading_schema(id_type: str = "int") -> str:
+    """The six reading fields with their types, as DDL."""
+    measurements = ", ".join(f"{name} double" for name in MEASUREMENTS)
+    return f"sensor_id {id_type}, {measurements}, status string, ts timestamp"
+
+
 def alert_label() -> Column:
     """0.0 for a status of exactly NORMAL, 1.0 for ALERT, otherwise null."""
     return F.when(F.col("status") == NORMAL, 0.0).when(F.col("status") == ALERT, 1.0)

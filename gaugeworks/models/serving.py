@@ -3,13 +3,14 @@
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.readings import is_complete, is_usable
 from gaugeworks.models.lookup import with_alert_probability
 from gaugeworks.operators import evaluation
 from gaugeworks.session import materialize
+from gaugeworks.sources import storage
 
 
 class Quality(NamedTuple):
@@ -22,6 +23,7 @@ class Quality(NamedTuple):
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Store a model with its feature preparation, replacing any model at `path`."""
+    storage.require_replaceable(SparkSession.active(), path, "metadata|stages")
     model.write().overwrite().save(path)
 
 
@@ -33,11 +35,11 @@ def load_model(path: str) -> PipelineModel:
 def score(model: PipelineModel, readings: DataFrame) -> DataFrame:
     """Add `incomplete`, `alert_probability` and `prediction` to a table or a stream.
 
-    No row is dropped. A forest treats a missing measurement like a very high one, so predictions
-    on rows flagged `incomplete` deserve less trust.
+    No row is dropped, but those flagged `incomplete` deserve less trust: a forest treats a missing
+    measurement like a very high one, and the logistic model answers NaN, which raises no alert.
     """
     scored = with_alert_probability(model, readings)
-    prediction = (F.col("alert_probability") > 0.5).cast("double")
+    prediction = (F.nanvl("alert_probability", F.lit(0.0)) > 0.5).cast("double")
     return scored.withColumns({"incomplete": ~is_complete(), "prediction": prediction})
 
 

@@ -19,7 +19,7 @@ _SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": False,
-    # Noting the Python call site of every expression takes most of the time spent building a plan.
+    # Noting the Python call site of every expression costs several extra calls to the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gaugeworks.sources import storage
+
 METRICS_SCHEMA = (
     "batch_id bigint, row_count bigint, avg_latency_ms double, alert_pct double, throughput double, "
     "undecodable bigint, written_at timestamp"
@@ -10,12 +12,13 @@ METRICS_SCHEMA = (
 
 
 def write_csv_report(report: DataFrame, path: str) -> None:
-    """Replace the folder at `path` by a single CSV file with a header. For a few rows only."""
+    """Like `write_csv_table`, but as a single file. For a few rows only."""
     write_csv_table(report.coalesce(1), path)
 
 
 def write_csv_table(rows: DataFrame, path: str) -> None:
-    """Replace the folder at `path` by CSV files with headers, keeping white space in values."""
+    """Write CSV files with headers, keeping white space in values. Replaces an earlier result at `path`."""
+    storage.require_replaceable(rows.sparkSession, path, r"part-.*\.csv|_.*")
     rows.write.csv(
         path, mode="overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -3,6 +3,7 @@
 They go through Hadoop's `FileSystem`, so they reach whatever storage the session is set up for.
 """
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -42,6 +43,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in _strings(spark, paths))
 
 
+def require_replaceable(spark: SparkSession, path: str, own_names: str) -> None:
+    """Refuse an overwrite of `path` unless everything in it matches the pattern `own_names`.
+
+    Spark's overwrite clears the whole folder, so a mistyped path could otherwise cost unrelated data.
+    """
+    for name in list_names(spark, path):
+        if not re.fullmatch(own_names, name):
+            raise FileExistsError(f"not replacing {path}: {name} isn't from an earlier run of this job")
+
+
 def input_files(scan: DataFrame) -> list[str]:
     """The same as `scan.inputFiles()`, but quick for many thousands of files."""
     return _strings(scan.sparkSession, scan._jdf.inputFiles())

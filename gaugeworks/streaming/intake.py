@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeworks.functions.readings import READING_FIELDS
+from gaugeworks.functions.readings import READING_FIELDS, reading_schema
 from gaugeworks.jobs.ingest import ingest_payloads
 from gaugeworks.operators.decoding import decode_messages, is_reading
 from gaugeworks.sources.outputs import read_stored
@@ -14,10 +14,7 @@ from gaugeworks.sources.topics import Topic
 from gaugeworks.streaming import runner
 from gaugeworks.streaming.sinks import batch_folder
 
-_DECODED_SCHEMA = (
-    "message_id bigint, kafka_ts timestamp, msg_value binary, sensor_id int, temperature double, humidity double, "
-    "pressure double, status string, ts timestamp, outcome string"
-)
+_DECODED_SCHEMA = f"message_id bigint, kafka_ts timestamp, msg_value binary, {reading_schema()}, outcome string"
 _DELIVERY_SCHEMA = "message_id bigint, kafka_ts timestamp, value_bytes int, batch_id bigint"
 
 

@@ -154,6 +154,11 @@ def test_logistic_fit_reaches_the_minimum_of_its_objective(history):
     assert fit["objective"] == pytest.approx(objective(intercept + z @ v, v), rel=1e-4)
 
 
+def test_logistic_model_raises_no_alert_on_a_reading_it_cannot_score(spark, history):
+    scored = serving.score(logistic.fit_logistic(history), table(spark, [{"temperature": 80.0}]))
+    assert_rows(scored.select("incomplete", "alert_probability", "prediction"), [(True, math.nan, 0.0)])
+
+
 def test_weekly_models_know_nothing_of_their_own_week(spark, tmp_path):
     week = 7 * 24
     readings = invented_readings(4 * week)

@@ -4,12 +4,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from gaugeworks.models.features import assembler
+from gaugeworks.models.serving import save_model
 from gaugeworks.session import checkpoint_root, report_frame, scratch_path
 from gaugeworks.sources import storage
 from gaugeworks.sources.keyed_table import KeyedTable
-from tests.support import assert_rows, at
+from gaugeworks.sources.outputs import write_csv_report
+from tests.support import assert_rows, at, files_under
 
 
 def fake_session(master, setting=None):
@@ -93,3 +97,13 @@ def test_a_delivery_that_stops_before_its_marker_does_not_count(spark, tmp_path,
 def test_reading_before_any_delivery_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been delivered"):
         KeyedTable(str(tmp_path), add_up).read(spark)
+
+
+def test_replacing_a_result_never_clears_unrelated_files(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("u,p,5,0")
+    for target in (str(tmp_path), str(tmp_path / "ratings.csv")):
+        with pytest.raises(FileExistsError, match="ratings.csv"):
+            write_csv_report(amounts(spark, a=1), target)
+        with pytest.raises(FileExistsError, match="ratings.csv"):
+            save_model(PipelineModel([assembler()]), target)
+    assert files_under(tmp_path) == {"ratings.csv": b"u,p,5,0"}

@@ -5,7 +5,8 @@ their bins and status are therefore interchangeable, and any history reduces to
 2 * 32³ weighted *cells*. That takes two passes over the readings. Every fit after that, of which
 a parameter search needs a dozen with one pass per tree level, reads only the cells.
 
-Trees draw their bootstrap samples from cells rather than from single readings.
+Trees draw their bootstrap samples from cells rather than from single readings. Heavy cells are
+divided into parts first, or a third of the trees would miss such a cell altogether.
 """
 
 import itertools
@@ -27,6 +28,9 @@ BINS = 32
 
 _QUANTILE_ERROR = 0.001
 
+# No part of a cell holds more than about one in this many readings, which adds at most as many rows.
+_PARTS = 4_096
+
 # Bootstrap samples depend on how rows are partitioned and ordered, so cells have a fixed layout.
 _CELL_PARTITIONS = 4
 
@@ -50,17 +54,18 @@ def fit_forest(readings: DataFrame, size: ForestSize = SHALLOW, seed: int = SEED
 def tally_cells(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the usable readings as the `weight` of each cell, separately for each value of `by`."""
     usable = readings.where(is_usable())
-    bin_middles = [(index + 0.5) / BINS for index in range(BINS)]
-    medians = usable.approxQuantile(list(MEASUREMENTS), bin_middles, _QUANTILE_ERROR)
-    if not all(medians):
-        raise ValueError("there are no usable readings to train on")
-    binned = (_nearest(name, sorted(set(values))).alias(name) for name, values in zip(MEASUREMENTS, medians))
-    cell = [*by, "status", *MEASUREMENTS]
+    binned = (_nearest(name, centres).alias(name) for name, centres in _bin_centres(usable).items())
+    counts = usable.groupBy(*by, "status", *binned).count()
+
+    count, part = F.col("count"), F.col("part")
+    parts = F.least(count, F.ceil(count * _PARTS / counts.agg(F.sum(count)).scalar()))
+    identity = [*by, "status", *MEASUREMENTS, "part"]
     return materialize(
-        usable.groupBy(*by, "status", *binned)
-        .agg(F.count("*").alias("weight"))
-        .repartition(_CELL_PARTITIONS, *cell)
-        .sortWithinPartitions(*cell)
+        counts.withColumn("parts", parts)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(*identity, F.floor((count + part) / F.col("parts")).alias("weight"))
+        .repartition(_CELL_PARTITIONS, *identity)
+        .sortWithinPartitions(*identity)
     )
 
 
@@ -78,6 +83,22 @@ def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
+def _bin_centres(usable: DataFrame) -> dict[str, list[float]]:
+    """The medians of each measurement's equally full bins.
+
+    Where ties leave bins to spare, the extremes get their own. Otherwise a rare state of an
+    almost constant measurement would vanish.
+    """
+    shares = [0.0, *((index + 0.5) / BINS for index in range(BINS)), 1.0]
+    quantiles = usable.approxQuantile(list(MEASUREMENTS), shares, _QUANTILE_ERROR)
+    if not all(quantiles):
+        raise ValueError("there are no usable readings to train on")
+    return {
+        name: sorted(set(values if len(set(values)) <= BINS else values[1:-1]))
+        for name, values in zip(MEASUREMENTS, quantiles)
+    }
+
+
 def _nearest(column: str, centres: list[float]) -> Column:
     """The nearest of the sorted `centres` to a value.
 

@@ -114,6 +114,23 @@ def test_one_class_and_constant_measurements_still_give_a_model(spark):
     assert_rows(logistic.describe_logistic_fit(readings), [(9, 0, None, None, None, None, None)])
 
 
+def test_a_rare_state_of_an_otherwise_constant_measurement_is_not_binned_away(spark):
+    usual = {"temperature": 20.0, "humidity": 50.0, "pressure": 1000.0, "status": "NORMAL"}
+    spike = {**usual, "temperature": 85.0, "humidity": 0.0, "status": "ALERT"}
+    readings = table(spark, [usual] * 995 + [spike] * 5)
+    scored = serving.score(forest.fit_forest(readings), readings)
+    assert_rows(scored.select("status", "prediction").distinct(), [("NORMAL", 0.0), ("ALERT", 1.0)])
+
+
+def test_every_tree_sees_a_large_group_of_identical_readings(spark):
+    normal = {"temperature": 20.0, "humidity": 40.0, "pressure": 1010.0, "status": "NORMAL"}
+    alert = {"temperature": 90.0, "humidity": 95.0, "pressure": 950.0, "status": "ALERT"}
+    readings = table(spark, [normal] * 8001 + [alert] * 2003)
+    assert_rows(forest.tally_cells(readings).groupBy("status").sum("weight"), [("NORMAL", 8001), ("ALERT", 2003)])
+    scored = serving.score(forest.fit_forest(readings), readings)
+    assert_rows(scored.select("status", "alert_probability").distinct(), [("NORMAL", 0.0), ("ALERT", 1.0)])
+
+
 def test_training_on_nothing_usable_is_refused(spark):
     with pytest.raises(ValueError, match="no usable readings"):
         forest.fit_forest(table(spark, UNUSABLE))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import integrands
-from gaugeworks.jobs import ingest, integration, metrics, ratings, sensors, timings, training
+from gaugeworks.jobs import compaction, ingest, integration, metrics, monitoring, ratings, sensors, timings, training
 from gaugeworks.operators import timings as timing_operators
 from gaugeworks.operators.cohorts import PIVOT, STUDIED_QUARTER
 from gaugeworks.plans.catalog import named_queries
@@ -61,14 +61,14 @@ def _train(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Train, assess and store the alert model."""
     store = sensors.SensorStorage.under(arguments.store)
     history_path = arguments.history or store.history_path
-    training.train_alert_model(spark, history_path, store.service.model_path, store.report_path)
+    training.train_alert_model(spark, history_path, store.service.model_path, store.report_path, store.skipped_path)
     return training.read_training_report(spark, store.report_path)
 
 
 def _score(spark: SparkSession, arguments: Namespace) -> None:
     """Score the topic with the stored model, resuming where the last run stopped."""
     store = _storage(arguments)
-    query = store.service.start(store.topic.stream(spark, arguments.max_messages), arguments.interval)
+    query = store.service.subscribe(spark, store.topic, arguments.max_messages, arguments.interval)
     if arguments.seconds is None:
         query.awaitTermination()
     else:
@@ -82,7 +82,19 @@ def _report(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _sensors(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Ingest, train, score and report in one go."""
-    return sensors.run_sensor_workflow(read_payload_files(spark, arguments.payloads), _storage(arguments))
+    payloads = read_payload_files(spark, arguments.payloads)
+    return sensors.run_sensor_workflow(payloads, _storage(arguments), arguments.max_messages)
+
+
+def _monitor(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Show the scoring service's weeks, and write its runs and most alerted sensors."""
+    return monitoring.monitor_service(spark, sensors.SensorStorage.under(arguments.store).service, arguments.reports)
+
+
+def _compact(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Add new history files to a typed table stored by day, and count the files loaded so far."""
+    compaction.compact_history(spark, arguments.history, arguments.table)
+    return compaction.loaded_files(spark, arguments.table).groupBy("malformed").count()
 
 
 def _integrate(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -171,17 +183,23 @@ def _add_sensor_commands(command: Callable[..., ArgumentParser]) -> None:
     topic.add_argument("--kafka-servers", help="use this broker instead of a topic of files in the store")
     topic.add_argument("--kafka-topic", default="sensor-readings")
     topic.add_argument("--segment-messages", type=int, default=FileTopic.segment_messages, help="per topic file")
+    limit = ArgumentParser(add_help=False)
+    limit.add_argument("--max-messages", type=int, help="most messages per micro-batch")
 
     job = command("ingest", _ingest, store, payloads, topic)
     job.add_argument("--batch-name", help="name the batch, so that it can be retried without duplicates")
     job = command("train", _train, store)
     job.add_argument("--history", help="read this history folder instead of the store's")
-    job = command("score", _score, store, topic)
-    job.add_argument("--max-messages", type=int, help="most messages per micro-batch")
+    job = command("score", _score, store, topic, limit)
     job.add_argument("--interval", type=float, help="keep running, with a batch every so many seconds")
     job.add_argument("--seconds", type=float, help="stop after this long")
     command("report", _report, store)
-    command("sensors", _sensors, store, payloads, topic)
+    command("sensors", _sensors, store, payloads, topic, limit)
+    job = command("monitor", _monitor, store)
+    job.add_argument("reports", help="new folder for the summary of runs and the most alerted sensors")
+    job = command("compact", _compact)
+    job.add_argument("history", help="folder of JSON-array files")
+    job.add_argument("table")
 
 
 def _add_integration_commands(command: Callable[..., ArgumentParser]) -> None:

@@ -32,6 +32,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
+def parse_whole_number(text: Column) -> Column:
+    """The 64-bit integer written in `text` as digits, possibly signed, else null."""
+    return F.when(text.rlike(r"^[+-]?\d++\z"), text.try_cast("long"))
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """`part` on a scale where `whole` is 100; null if `whole` is 0."""
     return F.try_divide(100.0 * part, whole)

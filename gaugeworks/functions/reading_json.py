@@ -4,9 +4,12 @@ Parsing is strict about the document and lenient about its fields: a text is exa
 value or it is refused whole, while an absent or ill-typed field is null and spares the others.
 
 `from_json` ignores whatever follows a text's first value. So a text is parsed inside a *frame*:
-as the first element of an array that ends in a run of nulls, which have to follow it directly.
+as the first element of an array whose second and last element holds a marker. The marker is drawn
+at random, so a text can't close the frame by itself.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,17 +27,18 @@ _WRITE_OPTIONS = {
 # An event time with "Z" appended, which serves as its zone unless it brought one of its own.
 _ZONED_TIME = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d))Z?\z"
 
-_FRAME_NULLS = 3
+_MARKER = secrets.token_hex(8)
+_MARKED_OBJECT = f'{{"ts":"{_MARKER}"}}'
 
 
 def frame_object(text: Column, id_type: str = "int") -> Column:
     """Parse a text that should be one JSON object. `unframe` then gives its record, or null."""
-    return _frame(text, _record_type(id_type))
+    return _frame(text, _record_type(id_type), _MARKED_OBJECT)
 
 
 def unframe(frame: Column) -> Column:
     """The value in a frame, if it was all that the text held. This reads `frame` several times."""
-    return F.when((F.size(frame) == 1 + _FRAME_NULLS) & F.get(frame, 1).isNull(), F.get(frame, 0))
+    return F.when((F.size(frame) == 2) & F.get(frame, 1).cast("string").contains(_MARKER), F.get(frame, 0))
 
 
 def parse_array(text: Column, id_type: str = "int") -> Column:
@@ -48,14 +52,14 @@ def parse_object_or_array(text: Column) -> Column:
     return F.when(_opens_with(text, "{"), lone).otherwise(parse_array(text))
 
 
-def parse_untyped_array(text: Column) -> Column:
-    """Like `parse_array`, but each record is a map from all its field names to variants."""
-    return _array_of_objects(text, "map<string, variant>")
+def parse_untyped_array(text: Column, value_type: str = "variant") -> Column:
+    """Like `parse_array`, but each record maps all its field names to variants, or to text if asked for 'string'."""
+    return _array_of_objects(text, f"map<string, {value_type}>")
 
 
 def is_json_array(text: Column) -> Column:
     """Whether a text is one JSON array, whatever its elements are."""
-    return _opens_with(text, "[") & unframe(_frame(text, "string")).isNotNull()
+    return _opens_with(text, "[") & unframe(_frame(text, "string", _MARKED_OBJECT)).isNotNull()
 
 
 def is_blank(text: Column) -> Column:
@@ -92,14 +96,14 @@ def _record_type(id_type: str) -> str:
     return f"struct<sensor_id: {id_type}, {measurements}, status: variant, ts: string>"
 
 
-def _frame(text: Column, value_type: str) -> Column:
-    framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(",null" * _FRAME_NULLS + "]"))
+def _frame(text: Column, value_type: str, marked_value: str) -> Column:
+    framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f",{marked_value}]"))
     return F.from_json(framed, f"array<{value_type}>", _STRICT_JSON)
 
 
 def _array_of_objects(text: Column, object_type: str) -> Column:
     return bind(
-        _frame(text, f"array<{object_type}>"),
+        _frame(text, f"array<{object_type}>", f"[{_MARKED_OBJECT}]"),
         lambda frame: F.when(F.forall(unframe(frame), F.isnotnull), unframe(frame)),
     )
 

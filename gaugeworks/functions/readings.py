@@ -16,6 +16,7 @@ NORMAL = "NORMAL"
 ALERT = "ALERT"
 
 USABLE = "usable"
+VERDICTS = ("no_status", "unknown_status", "missing_feature", USABLE)
 
 
 def reading_schema(id_type: str = "int") -> str:

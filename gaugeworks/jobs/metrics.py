@@ -3,13 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeworks.operators import monitoring
-from gaugeworks.sources.keyed_table import KeyedTable
+from gaugeworks.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, key_bucket
 from gaugeworks.sources.outputs import read_metrics
 
 _log = logging.getLogger(__name__)
 
+_BATCHES_TOGETHER = 10_000
+
 
 def report_inference(spark: SparkSession, metrics_path: str, listed: int = 20) -> DataFrame:
     """List the first batches in the log and return the one-row summary of all of them."""
@@ -19,15 +22,21 @@ def report_inference(spark: SparkSession, metrics_path: str, listed: int = 20) -
     return monitoring.inference_summary(metrics)
 
 
-def upsert_metrics(delivery: DataFrame, table_path: str, max_pending: int = 0) -> None:
+def upsert_metrics(delivery: DataFrame, table_path: str, max_pending: int = 0, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge metrics rows into a table that keeps the latest row of each service's batch.
 
-    Deliveries may come in any order and any number of times. Where they are small beside the
-    table, `max_pending` lets that many accumulate between two rewrites of it.
+    Deliveries may come in any order and any number of times. A service's neighbouring batches share
+    one of the table's `buckets`, and only the buckets with new rows are rewritten. Where deliveries are
+    small, `max_pending` lets that many accumulate between two rewrites of a bucket.
     """
-    KeyedTable(table_path, monitoring.latest_metrics, max_pending).upsert(delivery)
+    _table(table_path, max_pending, buckets).upsert(delivery)
 
 
 def read_current_metrics(spark: SparkSession, table_path: str) -> DataFrame:
     """The table that `upsert_metrics` maintains."""
-    return KeyedTable(table_path, monitoring.latest_metrics).read(spark)
+    return _table(table_path).read(spark)
+
+
+def _table(path: str, max_pending: int = 0, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    bucket = key_bucket("service_id", F.floor(F.col("batch_id") / _BATCHES_TOGETHER), buckets=buckets)
+    return KeyedTable(path, monitoring.latest_metrics, bucket, max_pending)

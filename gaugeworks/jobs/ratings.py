@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.times import Period
 from gaugeworks.operators import cohorts
 from gaugeworks.operators.cohorts import PIVOT, STUDIED_QUARTER
-from gaugeworks.sources.keyed_table import KeyedTable
+from gaugeworks.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, key_bucket
 from gaugeworks.sources.outputs import read_stored
 from gaugeworks.sources.ratings_csv import read_ratings_csv, read_ratings_csv_with_damage
 
@@ -39,15 +39,21 @@ def load_ratings(spark: SparkSession, csv_path: str, table_path: str) -> DataFra
     return read_stored(spark, table_path, typed.schema)
 
 
-def merge_ratings_load(ratings: DataFrame, load: int, table_path: str, pivot: float = PIVOT) -> bool:
+def merge_ratings_load(
+    ratings: DataFrame, load: int, table_path: str, pivot: float = PIVOT, buckets: int = DEFAULT_BUCKETS
+) -> bool:
     """Merge one numbered load into the stored statistics per product and cohort.
 
     Earlier ratings aren't needed. A load that was merged before changes nothing and gives False.
+    Only those of the table's `buckets` that hold a rated product are rewritten.
     """
-    table = KeyedTable(table_path, cohorts.pool_product_cohort_stats)
-    return table.upsert(cohorts.product_cohort_stats(ratings, load, pivot), delivery=load)
+    return _stats_table(table_path, buckets).upsert(cohorts.product_cohort_stats(ratings, load, pivot), delivery=load)
 
 
 def read_cohort_stats(spark: SparkSession, table_path: str) -> DataFrame:
     """The statistics that `merge_ratings_load` maintains."""
-    return KeyedTable(table_path, cohorts.pool_product_cohort_stats).read(spark)
+    return _stats_table(table_path).read(spark)
+
+
+def _stats_table(path: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    return KeyedTable(path, cohorts.pool_product_cohort_stats, key_bucket("product_id", buckets=buckets))

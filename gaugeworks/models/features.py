@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numeric import present
 from gaugeworks.functions.readings import ALERT, MEASUREMENTS, NORMAL, alert_label
 from gaugeworks.operators import ordered
-from gaugeworks.session import materialize, materialize_table
+from gaugeworks.session import materialize, materialize_table, scratch_path
 
 # Declaring both classes gives a model two probabilities even if its training rows lack one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "vals": [NORMAL, ALERT]}}
@@ -24,19 +24,19 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(MEASUREMENTS), outputCol="features", handleInvalid="keep")
 
 
-def labelled_features(usable: DataFrame) -> DataFrame:
-    """Add the `features` and `label` that MLlib's classifiers are fitted on."""
-    return assembler().transform(usable).select("*", alert_label().alias("label", metadata=_BINARY_LABEL))
-
-
 def fit_classifier(classifier: Estimator, usable: DataFrame) -> PipelineModel:
     """Fit an MLlib classifier. The model takes raw measurements and needs no status.
 
-    Its training summary is discarded. That would travel to every scoring task along with the
-    session, which Spark 4.1 can't serialise once any query has used an `Observation`.
+    It comes without its training summary, which a copy or else a reload leaves behind. The summary
+    would travel to every scoring task along with the session, and Spark 4.1 can't serialise that once
+    any query has used an `Observation`.
     """
-    fitted = classifier.fit(labelled_features(usable))
-    fitted._java_obj.setSummary(usable.sparkSession._jvm.scala.Option.empty())
+    examples = assembler().transform(usable.select(*MEASUREMENTS, alert_label().alias("label", metadata=_BINARY_LABEL)))
+    fitted = classifier.fit(examples).copy()
+    if fitted.hasSummary:
+        path = scratch_path(usable.sparkSession, "model")
+        fitted.save(path)
+        fitted = fitted.load(path)
     return PipelineModel([assembler(), fitted])
 
 

@@ -1,38 +1,14 @@
-"""The random forest for alert status.
+"""The random forest for alert status."""
 
-A forest never looks at a measurement more finely than its 32 quantile bins. Readings that share
-their bins and status are therefore interchangeable, and any history reduces to at most
-2 * 32³ weighted *cells*. That takes two passes over the readings. Every fit after that, of which
-a parameter search needs a dozen with one pass per tree level, reads only the cells.
-
-Trees draw their bootstrap samples from cells rather than from single readings. Heavy cells are
-divided into parts first, or a third of the trees would miss such a cell altogether.
-"""
-
-import itertools
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gaugeworks.functions.readings import MEASUREMENTS, is_usable
-from gaugeworks.functions.steps import step_number, step_value
 from gaugeworks.models.features import fit_classifier
 from gaugeworks.models.splits import SEED
-from gaugeworks.session import materialize
-
-BINS = 32
-
-_QUANTILE_ERROR = 0.001
-
-# No part of a cell holds more than about one in this many readings, which adds at most as many rows.
-_PARTS = 4_096
-
-# Bootstrap samples depend on how rows are partitioned and ordered, so cells have a fixed layout.
-_CELL_PARTITIONS = 4
 
 
 class ForestSize(NamedTuple):
@@ -47,63 +23,14 @@ DEEP = ForestSize(num_trees=20, max_depth=10)
 
 
 def fit_forest(readings: DataFrame, size: ForestSize = SHALLOW, seed: int = SEED) -> PipelineModel:
-    """Fit a forest on the usable readings."""
-    return fit_cells(tally_cells(readings), size, seed)
-
-
-def tally_cells(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count the usable readings as the `weight` of each cell, separately for each value of `by`."""
+    """Fit a forest on all usable readings."""
     usable = readings.where(is_usable())
-    binned = (_nearest(name, centres).alias(name) for name, centres in _bin_centres(usable).items())
-    counts = usable.groupBy(*by, "status", *binned).count()
-
-    count, part = F.col("count"), F.col("part")
-    parts = F.least(count, F.ceil(count * _PARTS / counts.agg(F.sum(count)).scalar()))
-    identity = [*by, "status", *MEASUREMENTS, "part"]
-    return materialize(
-        counts.withColumn("parts", parts)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(*identity, F.floor((count + part) / F.col("parts")).alias("weight"))
-        .repartition(_CELL_PARTITIONS, *identity)
-        .sortWithinPartitions(*identity)
-    )
-
-
-def fit_cells(cells: DataFrame, size: ForestSize, seed: int = SEED) -> PipelineModel:
-    """Fit a forest on the result of `tally_cells`, or on a part of it."""
-    forest = RandomForestClassifier(
-        numTrees=size.num_trees, maxDepth=size.max_depth, maxBins=BINS, weightCol="weight", seed=seed
-    )
-    return fit_classifier(forest, cells)
+    if usable.isEmpty():
+        raise ValueError("there are no usable readings to train on")
+    return fit_classifier(RandomForestClassifier(numTrees=size.num_trees, maxDepth=size.max_depth, seed=seed), usable)
 
 
 def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     """Each measurement with its share of the decrease in Gini impurity, greatest first."""
     shares = zip(MEASUREMENTS, model.stages[-1].featureImportances.toArray().tolist())
     return sorted(shares, key=lambda share: (-share[1], share[0]))
-
-
-def _bin_centres(usable: DataFrame) -> dict[str, list[float]]:
-    """The medians of each measurement's equally full bins.
-
-    Where ties leave bins to spare, the extremes get their own. Otherwise a rare state of an
-    almost constant measurement would vanish.
-    """
-    shares = [0.0, *((index + 0.5) / BINS for index in range(BINS)), 1.0]
-    quantiles = usable.approxQuantile(list(MEASUREMENTS), shares, _QUANTILE_ERROR)
-    if not all(quantiles):
-        raise ValueError("there are no usable readings to train on")
-    return {
-        name: sorted(set(values if len(set(values)) <= BINS else values[1:-1]))
-        for name, values in zip(MEASUREMENTS, quantiles)
-    }
-
-
-def _nearest(column: str, centres: list[float]) -> Column:
-    """The nearest of the sorted `centres` to a value.
-
-    MLlib splits midway between the distinct values it sees, which is just where the nearest
-    centre changes. So a fitted tree sends a raw reading the same way as the reading's cell.
-    """
-    edges = [lower / 2 + upper / 2 for lower, upper in itertools.pairwise(centres)]
-    return step_value(centres, step_number(column, edges))

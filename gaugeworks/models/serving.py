@@ -4,10 +4,9 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeworks.functions.readings import is_complete, is_usable
-from gaugeworks.models.lookup import with_alert_probability
+from gaugeworks.models.features import alert_probability
 from gaugeworks.operators import evaluation
 from gaugeworks.session import materialize
 from gaugeworks.sources import storage
@@ -38,9 +37,9 @@ def score(model: PipelineModel, readings: DataFrame) -> DataFrame:
     No row is dropped, but those flagged `incomplete` deserve less trust: a forest treats a missing
     measurement like a very high one, and the logistic model answers NaN, which raises no alert.
     """
-    scored = with_alert_probability(model, readings)
-    prediction = (F.nanvl("alert_probability", F.lit(0.0)) > 0.5).cast("double")
-    return scored.withColumns({"incomplete": ~is_complete(), "prediction": prediction})
+    inputs = readings.drop("features", "rawPrediction", "probability", "prediction", "alert_probability", "incomplete")
+    scored = model.transform(inputs)
+    return scored.select(*inputs.columns, alert_probability(), (~is_complete()).alias("incomplete"), "prediction")
 
 
 def assess(model: PipelineModel, readings: DataFrame) -> Quality:

@@ -7,16 +7,6 @@ from gaugeworks.functions import reading_json
 from gaugeworks.functions.readings import READING_FIELDS
 from gaugeworks.functions.reuse import once_per_row
 
-# Leading word of a variant's schema, by the JSON type that it stands for.
-_JSON_TYPES = {
-    "long": ("BIGINT",),
-    "double": ("BIGINT", "DECIMAL", "DOUBLE"),
-    "boolean": ("BOOLEAN",),
-    "array": ("ARRAY",),
-    "struct": ("OBJECT",),
-    "string": ("STRING",),
-}
-
 
 def expand_payloads(payloads: DataFrame) -> DataFrame:
     """One row per reading in each JSON `body`, with its `payload_id` and `element_no`.
@@ -77,29 +67,3 @@ def is_reading() -> Column:
 def message_readings(messages: DataFrame) -> DataFrame:
     """The decodable messages only: `message_id`, `kafka_ts` and the six reading fields."""
     return decode_messages(messages).where(is_reading()).select("message_id", "kafka_ts", *READING_FIELDS)
-
-
-def infer_field_types(files: DataFrame, text: str = "file_text") -> DataFrame:
-    """The type that schema inference gives each top-level field in a column of JSON arrays.
-
-    A field whose values disagree falls back to 'string'. The counts beside it show how few
-    stray values it takes for a trainer that infers its schema to disagree with a server that
-    declares it.
-    """
-    records = files.select(F.explode(reading_json.parse_untyped_array(F.col(text))).alias("record"))
-    values = records.select(F.explode("record").alias("field_name", "value"))
-    kind = F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1)
-    kinds = values.groupBy("field_name", kind.alias("kind")).count()
-
-    def tally(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    present = tally(F.col("kind") != "VOID")
-    matching = {name: tally(F.col("kind").isin(*words)) for name, words in _JSON_TYPES.items()}
-    agreed = (F.when((count == present) & (present > 0), name) for name, count in matching.items())
-    return kinds.groupBy("field_name").agg(
-        F.coalesce(*agreed, F.lit("string")).alias("inferred_type"),
-        matching["double"].alias("number_values"),
-        matching["string"].alias("string_values"),
-        (present - matching["double"] - matching["string"]).alias("other_values"),
-    )

@@ -32,6 +32,13 @@ def batch_metrics(predictions: DataFrame, by: Sequence[str | Column] = ("run_id"
     )
 
 
+def intake_by_day(scored: DataFrame) -> DataFrame:
+    """Per `broker_date`, the messages that were `scored`, and the `undecodable` ones, which have no prediction."""
+    return scored.groupBy(utc_date("kafka_ts").alias("broker_date")).agg(
+        F.count("prediction").alias("scored"), F.count_if(F.col("prediction").isNull()).alias("undecodable")
+    )
+
+
 def running_throughput(predictions: DataFrame) -> DataFrame:
     """After each micro-batch, the run's records so far per second since the run started."""
     batches = materialize(
@@ -131,10 +138,10 @@ def inference_summary(metrics: DataFrame) -> DataFrame:
     )
 
 
-def service_summary(metrics: DataFrame) -> DataFrame:
-    """Per service: volume, replayed batches, and means by batch beside means by record."""
+def service_summary(metrics: DataFrame, by: Sequence[str] = ("service_id",)) -> DataFrame:
+    """Per service or run: volume, replayed batches, and means by batch beside means by record."""
     latency, alert_pct, size = finite("avg_latency_ms"), finite("alert_pct"), F.col("row_count")
-    return metrics.groupBy("service_id").agg(
+    return metrics.groupBy(*by).agg(
         F.count("*").alias("num_batches"),
         (F.count("*") - F.count_distinct("batch_id")).alias("repeated_batches"),
         F.sum(size).alias("total_records"),
@@ -188,17 +195,19 @@ def reconcile_ingest(history: DataFrame, topic_readings: DataFrame) -> DataFrame
     )
 
 
-def run_report(messages: DataFrame, predictions: DataFrame, metrics: DataFrame) -> DataFrame:
+def run_report(messages: DataFrame, predictions: DataFrame, metrics: DataFrame, intake: DataFrame) -> DataFrame:
     """One row on a stopped service: how much of its topic it scored, how promptly and how fast."""
     offered = messages.agg(F.count("*").alias("topic_messages"))
     progress = metrics.agg(
-        F.count("*").alias("num_batches"),
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("scored_records"),
-        F.coalesce(F.sum("undecodable"), F.lit(0)).alias("undecodable"),
+        F.count("*").alias("num_batches"), F.coalesce(F.sum("row_count"), F.lit(0)).alias("scored_records")
+    )
+    refused = intake.agg(F.coalesce(F.sum("undecodable"), F.lit(0)).alias("undecodable"))
+    rates = metrics.agg(
         weighted_mean(F.col("alert_pct"), F.col("row_count")).alias("alert_pct"),
         F.max_by("throughput", "batch_id").alias("throughput_per_s"),
     )
-    report = _side_by_side(offered, progress, latency_percentiles(predictions, by=()).drop("timed_rows"))
+    latencies = latency_percentiles(predictions, by=()).drop("timed_rows")
+    report = _side_by_side(offered, progress, refused, rates, latencies)
     return report.withColumn("backlog", F.col("topic_messages") - F.col("scored_records") - F.col("undecodable"))
 
 

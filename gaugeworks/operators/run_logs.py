@@ -1,13 +1,13 @@
 """Results of timed integration runs, read from their console output.
 
 A log has `log_id`, `experiment_id`, `code_version`, `workers`, `run_no` and `log_text`.
-`scrape` turns logs into *runs*, which the other functions take.
+`scrape` turns logs into *runs*, which most other functions take.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.numeric import parse_number
+from gaugeworks.functions.numeric import parse_number, parse_whole_number
 from gaugeworks.operators.selection import top_per_key
 from gaugeworks.session import materialize
 
@@ -15,6 +15,7 @@ from gaugeworks.session import materialize
 SECONDS_LABEL = "WALL CLOCK Time:"
 CALLS_LABEL = "FUNC CALL COUNT:"
 INTEGRAL_LABEL = "integral ="
+INTERVALS_LABEL = "Grid of"
 
 CONFIGURATION = ("experiment_id", "code_version", "workers")
 
@@ -30,7 +31,7 @@ def scrape(logs: DataFrame) -> DataFrame:
     return tokens.withColumns(
         {
             "seconds": parse_number(F.col("seconds")),
-            "func_calls": F.col("func_calls").try_cast("long"),
+            "func_calls": parse_whole_number(F.col("func_calls")),
             "integral": parse_number(F.col("integral")),
         }
     )
@@ -95,6 +96,28 @@ def audit_results(runs: DataFrame) -> DataFrame:
     )
 
 
+def audit_call_counts(logs: DataFrame) -> DataFrame:
+    """Give each log a `verdict` on whether its printed call count can be the total for its `n_intervals`.
+
+    A 'total' evaluates both ends of every interval, or reuses ends within each worker's slice.
+    Anything else is `flagged`: 'one_share' is the first rank's count alone, and an 'undercount' is
+    what a counter that threads race on leaves. Without usable figures the verdict is 'unknown'.
+    """
+    labels = {"n_intervals": INTERVALS_LABEL, "func_calls": CALLS_LABEL}
+    figures = (parse_whole_number(_token_after(label)).alias(name) for name, label in labels.items())
+    n, workers, calls = F.col("n_intervals").cast("decimal(20)"), F.col("workers"), F.col("func_calls")
+    first_share = F.when(workers > n, 0).otherwise(F.expr("n_intervals div workers").cast("decimal(20)") + 1)
+    verdict = (
+        F.when(~(calls.isNotNull() & (n >= 1) & (workers >= 1)).eqNullSafe(True), "unknown")
+        .when((calls == 2 * n) | calls.between(n + 1, n + F.least(workers, n)), "total")
+        .when(calls == first_share, "one_share")
+        .when(calls < 2 * n, "undercount")
+        .otherwise("overcount")
+    )
+    judged = logs.select("log_id", *CONFIGURATION, *figures).withColumn("verdict", verdict)
+    return judged.withColumn("flagged", ~F.col("verdict").isin("unknown", "total"))
+
+
 def _token_after(label: str) -> Column:
     """The word that follows the label's first occurrence on the same line; empty if there is none."""
     return F.regexp_extract("log_text", rf"\Q{label}\E[ \t]*(\S*)", 1)

@@ -30,6 +30,11 @@ def run_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_logs.audit_results(_runs(spark, data_dir))
 
 
+def call_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run with a verdict on whether its printed call count can be the total for its grid."""
+    return run_logs.audit_call_counts(read_table(spark, data_dir, "run_logs"))
+
+
 def version_timing_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether run times really differ between code versions at the same worker count."""
     tests = hypothesis.pairwise_welch_tests(

@@ -102,3 +102,17 @@ FROM (
         avg(1 / workers) AS mean_share, covar_samp(min_seconds, 1 / workers) / var_samp(1 / workers) AS slope
     FROM {_BEST_TIMES} GROUP BY ALL
 )"""
+
+CALL_COUNT_AUDIT = rf"""
+SELECT log_id, experiment_id, code_version, workers, CAST(n AS BIGINT) AS n_intervals, func_calls,
+    CASE WHEN n IS NULL OR func_calls IS NULL OR n < 1 OR workers < 1 THEN 'unknown'
+        WHEN func_calls = 2 * n OR func_calls - n BETWEEN 1 AND least(workers, n) THEN 'total'
+        WHEN func_calls = n // workers + sign(n // workers) THEN 'one_share'
+        WHEN func_calls < 2 * n THEN 'undercount' ELSE 'overcount' END AS verdict,
+    verdict IN ('one_share', 'undercount', 'overcount') AS flagged
+FROM (
+    SELECT *, regexp_extract(log_text, 'Grid of *([^ \r\n]*)', 1) AS grid_token,
+        regexp_extract(log_text, 'FUNC CALL COUNT: *([^ \r\n]*)', 1) AS calls_token,
+        CAST({whole_number("grid_token")} AS HUGEINT) AS n, {whole_number("calls_token")} AS func_calls
+    FROM run_logs
+)"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.readings import READING_FIELDS
 from gaugeworks.jobs.ingest import ingest_payloads, scan_history
 from gaugeworks.jobs.sensors import SensorStorage
-from gaugeworks.operators import decoding
+from gaugeworks.operators import decoding, inference
 from gaugeworks.session import scratch_path
 from gaugeworks.sources import history
 from gaugeworks.sources.archive import restore_files
@@ -36,20 +36,25 @@ def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings in a folder of history files. Malformed files are named in the log."""
-    return scan_history(spark, restore_files(read_table(spark, data_dir, "history_files")))
+    """The readings in a folder of history files. Malformed files are named in a table that the log points to."""
+    scan = scan_history(spark, _history_folder(spark, data_dir), scratch_path(spark, "skipped-files"))
+    return scan.records().drop("element_no")
 
 
 def history_malformed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history files that give no records because they are empty, cut off or otherwise damaged."""
-    _, malformed = history.scan_array_files(spark, restore_files(read_table(spark, data_dir, "history_files")))
-    return malformed
+    return history.scan_array_files(spark, _history_folder(spark, data_dir)).skipped().select("file_name")
 
 
 def history_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field in the history, with the type that inference gives it and the values behind that."""
     files = read_table(spark, data_dir, "history_files", spread=True)
-    return decoding.infer_field_types(files.where(F.col("file_name").endswith(history.ARRAY_FILE_SUFFIX)))
+    return inference.infer_field_types(files.where(F.col("file_name").endswith(history.ARRAY_FILE_SUFFIX)))
+
+
+def history_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in the history under its inferred schema, extra fields and ill-typed values included."""
+    return inference.record_cells(history.read_array_files_inferred(spark, _history_folder(spark, data_dir)))
 
 
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +71,7 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message with its reading, or with the reason why it has none."""
     decoded = decoding.decode_messages(read_table(spark, data_dir, "sensor_messages", spread=True))
     return decoded.select("message_id", "kafka_ts", "outcome", *READING_FIELDS)
+
+
+def _history_folder(spark: SparkSession, data_dir: str) -> str:
+    return restore_files(read_table(spark, data_dir, "history_files"))

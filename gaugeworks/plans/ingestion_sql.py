@@ -34,3 +34,16 @@ FROM (
 GROUP BY field_name"""
 
 MESSAGE_DECODE = f"SELECT * FROM {shared_sql.DECODED_MESSAGES}"
+
+HISTORY_INFERRED_SCAN = rf"""
+SELECT file_name, element_no, field_name, inferred_type,
+    CASE WHEN is_number THEN CAST(text AS DOUBLE) END AS number_value,
+    CASE WHEN NOT is_number AND NOT is_nested THEN text END AS text_value,
+    CASE WHEN is_nested THEN text END AS nested_json
+FROM (
+    SELECT file_name, element_no, field_name, inferred_type, field.value ->> '$' AS text,
+        regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?') AS is_number,
+        inferred_type IN ('array', 'struct') AS is_nested
+    FROM {shared_sql.HISTORY_RECORDS}, json_each(record) AS field, ({HISTORY_SCHEMA_INFERENCE})
+    WHERE field_name = field.key AND field.type <> 'NULL'
+)"""

@@ -21,7 +21,7 @@ def sensor_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train from the folder of history files: record counts, the chosen forest and its test figures."""
     history_path = restore_files(read_table(spark, data_dir, "history_files"))
     output = scratch_path(spark, "training")
-    run = train_alert_model(spark, history_path, f"{output}/model", f"{output}/report")
+    run = train_alert_model(spark, history_path, f"{output}/model", f"{output}/report", f"{output}/skipped_files")
     verdicts, sizes = run.profile.verdicts, run.profile.splits
     return report_frame(
         spark,
@@ -34,7 +34,7 @@ def sensor_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, train, score and report, starting from empty storage."""
     payloads = read_table(spark, data_dir, "sensor_payloads", spread=True)
-    return run_sensor_workflow(payloads, SensorStorage.under(scratch_path(spark, "sensors")))
+    return run_sensor_workflow(payloads, SensorStorage.under(scratch_path(spark, "sensors")), batch_name="fetched")
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +89,9 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each measurement contributes to a forest fitted on all usable readings."""
-    cells = forest.tally_cells(_readings(spark, data_dir))
-    training_rows = cells.agg(F.sum("weight")).first()[0]
-    ranked = enumerate(forest.feature_importances(forest.fit_cells(cells, forest.SHALLOW)), start=1)
+    readings = _readings(spark, data_dir)
+    training_rows = readings.where(is_usable()).count()
+    ranked = enumerate(forest.feature_importances(forest.fit_forest(readings)), start=1)
     return report_frame(
         spark,
         [(feature, training_rows, importance, rank) for rank, (feature, importance) in ranked],
@@ -112,9 +112,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a stored one-split model by a full forest, load that, and score every reading with it."""
     readings, path = _readings(spark, data_dir), scratch_path(spark, "model")
-    cells = forest.tally_cells(readings)
-    serving.save_model(forest.fit_cells(cells, forest.ForestSize(num_trees=1, max_depth=1)), path)
-    fitted = forest.fit_cells(cells, forest.SHALLOW)
+    serving.save_model(forest.fit_forest(readings, forest.ForestSize(num_trees=1, max_depth=1)), path)
+    fitted = forest.fit_forest(readings)
     serving.save_model(fitted, path)
 
     before_saving = serving.score(fitted, readings.drop("status")).select(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeworks.functions.readings import MEASUREMENTS
 from gaugeworks.jobs.metrics import report_inference
 from gaugeworks.jobs.predictions import repair_replays
-from gaugeworks.operators import monitoring
+from gaugeworks.operators import episodes, monitoring
 from gaugeworks.session import scratch_path
 from gaugeworks.sources.tables import read_table, table_path
 
@@ -60,6 +60,11 @@ def alert_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's runs of consecutive predicted alerts: when they began, peaked and cleared."""
+    return episodes.alert_episodes(_predictions(spark, data_dir))
+
+
 def most_alerted_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten sensors with the most predicted alerts."""
     return monitoring.most_alerted_sensors(_predictions(spark, data_dir))

@@ -83,3 +83,23 @@ QUALIFY row_number() OVER (
     PARTITION BY record_id
     ORDER BY process_time DESC, run_id DESC, batch_id DESC, prediction DESC, alert_probability DESC
 ) = 1"""
+
+ALERT_EPISODES = """
+WITH latest AS (
+    SELECT *, if(isfinite(alert_probability), alert_probability, NULL) AS probability FROM scored_readings
+    QUALIFY row_number() OVER (
+        PARTITION BY record_id
+        ORDER BY process_time DESC, run_id DESC, batch_id DESC, prediction DESC, probability DESC NULLS LAST,
+            sensor_id DESC NULLS LAST, ts DESC NULLS LAST) = 1
+), neighboured AS (
+    SELECT *, lag(prediction) OVER sensor IS DISTINCT FROM 1 AS opens, lead(ts) OVER sensor AS next_ts
+    FROM latest WHERE sensor_id IS NOT NULL AND ts IS NOT NULL
+    WINDOW sensor AS (PARTITION BY sensor_id ORDER BY ts, record_id)
+)
+SELECT sensor_id, episode_no, min(ts) AS started_at, max(ts) AS last_alert_at, count(*) AS alerts,
+    max(probability) AS peak_probability, last(next_ts ORDER BY ts, record_id) AS cleared_at
+FROM (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY ts, record_id) AS episode_no
+    FROM neighboured WHERE prediction = 1
+)
+GROUP BY ALL"""

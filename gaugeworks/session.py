@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -44,15 +43,18 @@ def parallelism(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get(_SHUFFLE_SETTING)))
 
 
-@contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Change the session's shuffle width for a moment. A stream started meanwhile keeps it."""
-    before = spark.conf.get(_SHUFFLE_SETTING)
-    spark.conf.set(_SHUFFLE_SETTING, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_SETTING, before)
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A copy of the session for one stateful stream, so that its shuffle width affects no other query.
+
+    Every micro-batch commits each of the `state_partitions`, even an idle one. The default is one per
+    task slot, and the number is fixed for good by the stream's first start.
+    """
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    session.conf.set(_SHUFFLE_SETTING, state_partitions or parallelism(spark))
+    return session
 
 
 def checkpoint_root(spark: SparkSession) -> str:

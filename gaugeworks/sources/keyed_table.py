@@ -2,47 +2,40 @@
 
 import uuid
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeworks.sources import storage
+from gaugeworks.session import materialize, report_frame
+from gaugeworks.sources import journal
 
-_FULL, _CHANGES = "full", "changes"
+DEFAULT_BUCKETS = 16
 
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    delivery: str
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        return "_".join(self)
+def key_bucket(*keys: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """A partitioning for keys without a natural one. Choose `buckets` so that one is cheap to rewrite."""
+    return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(buckets))
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, kept current by one writer.
 
     `merge` reduces rows to one per key, in the same schema, however they were batched before.
-    Each delivery is written to a new folder and counts once an empty marker file names it, so
-    readers see it whole or not at all.
-
-    By default a delivery is merged with the stored rows into a full new copy. Streams, whose
-    deliveries are small and frequent, set `max_pending`: up to that many are then stored as they
-    are and merged when read, before one pays for the next full copy.
+    `partition` derives a number or a date, never null, from the key, and must stay the same for the
+    table's life. A delivery reads and rewrites only the partitions that it has rows for, into a new
+    folder. It counts once a journal record names that folder, so readers see it whole or not at all.
 
-    Folders from before the latest full copy are no longer read and may be expired. The markers in
-    `_commits` have to stay: they are the record of which deliveries were applied.
+    Streams, whose deliveries are small and frequent, set `max_pending`: a partition then takes that
+    many as they are, to be merged when read, before one pays for rewriting it. Folders that the
+    latest record doesn't name may be expired.
     """
 
-    def __init__(self, path: str, merge: Callable[[DataFrame], DataFrame], max_pending: int = 0) -> None:
-        self._path = path
-        self._merge = merge
-        self._max_pending = max_pending
-        # Being the only writer, an instance has to list the markers just once.
-        self._written: list[_Commit] | None = None
+    path: str
+    merge: Callable[[DataFrame], DataFrame]
+    partition: Column
+    max_pending: int = 0
 
     def upsert(self, rows: DataFrame, delivery: int | None = None) -> bool:
         """Merge `rows` into the table. Returns False if that `delivery` number was applied before.
@@ -50,39 +43,37 @@ class KeyedTable:
         Leave the number out only where merging the same rows twice does no harm.
         """
         spark = rows.sparkSession
-        if self._written is None:
-            self._written = self._commits(spark)
-        label = "any" if delivery is None else str(delivery)
-        if delivery is not None and any(commit.delivery == label for commit in self._written):
+        state = journal.latest(spark, f"{self.path}/_journal") or {"applied": [], "folders": {}}
+        applied, folders = state["applied"], state["folders"]
+        if delivery is not None and any(first <= delivery <= last for first, last in applied):
             return False
 
-        current = _since_last_full(self._written)
-        kind = _CHANGES if 0 < len(current) <= self._max_pending else _FULL
-        if kind == _FULL:
-            if current:
-                rows = spark.read.schema(rows.schema).parquet(*self._folders(current)).unionByName(rows)
-            rows = self._merge(rows)
-        commit = _Commit(f"{len(self._written):010d}", kind, label, uuid.uuid4().hex[:8])
-        rows.write.parquet(*self._folders([commit]))
-        storage.create_marker(spark, f"{self._path}/_commits/{commit.name}")
-        self._written.append(commit)
+        rows, schema = materialize(rows), ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        touched = [name for (name,) in rows.select(self.partition.cast("string")).distinct().collect()]
+        due = [name for name in touched if len(folders.get(name, [])) > self.max_pending]
+        stored = self._stored(spark, schema, {name: folders.pop(name) for name in due})
+        merged = self.merge(stored.unionByName(rows)).withColumn("_part", self.partition).hint("rebalance", "_part")
+        folder = uuid.uuid4().hex
+        merged.write.partitionBy("_part").parquet(f"{self.path}/{folder}")
+
+        for name in touched:
+            folders.setdefault(name, []).append(folder)
+        if delivery is not None:
+            follows = applied and applied[-1][1] == delivery - 1
+            applied.append([applied.pop()[0] if follows else delivery, delivery])
+        journal.append(spark, f"{self.path}/_journal", {**state, "schema": schema})
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last delivery."""
-        current = _since_last_full(self._commits(spark))
-        if not current:
-            raise FileNotFoundError(f"nothing has been delivered to {self._path}")
-        stored = spark.read.parquet(*self._folders(current))
-        return stored if len(current) == 1 else self._merge(stored)
-
-    def _commits(self, spark: SparkSession) -> list[_Commit]:
-        return [_Commit(*name.split("_")) for name in storage.list_names(spark, f"{self._path}/_commits")]
-
-    def _folders(self, commits: list[_Commit]) -> list[str]:
-        return [f"{self._path}/{commit.name}" for commit in commits]
-
-
-def _since_last_full(commits: list[_Commit]) -> list[_Commit]:
-    last_full = max((index for index, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-    return commits[last_full:]
+        state = journal.latest(spark, f"{self.path}/_journal")
+        if not state:
+            raise FileNotFoundError(f"nothing has been delivered to {self.path}")
+        stored = self._stored(spark, state["schema"], state["folders"])
+        return self.merge(stored) if any(len(folders) > 1 for folders in state["folders"].values()) else stored
+
+    def _stored(self, spark: SparkSession, schema: str, folders: dict[str, list[str]]) -> DataFrame:
+        paths = [f"{self.path}/{folder}/_part={name}" for name in folders for folder in folders[name]]
+        if not paths:
+            return report_frame(spark, [], schema)
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

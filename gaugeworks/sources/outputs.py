@@ -7,9 +7,11 @@ from gaugeworks.sources import storage
 
 METRICS_SCHEMA = (
     "batch_id bigint, row_count bigint, avg_latency_ms double, alert_pct double, throughput double, "
-    "undecodable bigint, written_at timestamp"
+    "written_at timestamp, service_id bigint, run_id bigint, elapsed_s double"
 )
 
+INTAKE_SCHEMA = "batch_id bigint, broker_date date, scored bigint, undecodable bigint, run_id bigint, elapsed_s double"
+
 
 def write_csv_report(report: DataFrame, path: str) -> None:
     """Like `write_csv_table`, but as a single file. For a few rows only."""

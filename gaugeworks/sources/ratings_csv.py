@@ -1,29 +1,42 @@
 """Headerless CSV dumps of product ratings: user, product, rating and epoch seconds, by position."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-RATINGS_SCHEMA = "user_id string, product_id string, rating double, epoch_s bigint"
+from gaugeworks.functions.numeric import parse_number, parse_whole_number
+from gaugeworks.functions.reuse import once_per_row
 
-_CSV_OPTIONS = {
-    "header": False,
-    "mode": "PERMISSIVE",
-    # Quotes are escaped by doubling them; a backslash is an ordinary character.
-    "escape": '"',
-    # Extra fields are ignored, but the parser gives up on a line with more than this many.
-    "maxColumns": 1_000_000,
-}
+# Numbers are split off as text and then checked, since the CSV parser takes "5d" or "NaN" for a double.
+_FIELDS = "user_id string, product_id string, rating string, epoch_s string, misshapen string"
+
+# Quotes are escaped by doubling them; a backslash is an ordinary character.
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "columnNameOfCorruptRecord": "misshapen"}
+
+# The parser gives up on a line of this many fields. Four and the comma after them tell all that is needed.
+_MAX_FIELDS = 20_480
+_FOUR_FIELDS = r'(?s)\A((?:(?:"(?:[^"]++|"")*+"?+)?+[^,]*+,){4}).*'
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read ratings under the declared schema. A missing or unreadable field is null."""
-    return spark.read.schema(RATINGS_SCHEMA).options(**_CSV_OPTIONS).csv(path)
+    """Read `user_id`, `product_id`, `rating` and `epoch_s`. A missing or unreadable field is null.
+
+    Every line gives a row, unless it is empty or holds only spaces.
+    """
+    return read_ratings_csv_with_damage(spark, path).drop("raw_line")
 
 
 def read_ratings_csv_with_damage(spark: SparkSession, path: str) -> DataFrame:
     """Like `read_ratings_csv`, with the text of each damaged line in `raw_line`.
 
-    A line is damaged if it has other than four fields or an unreadable number. Spark checks
-    only the fields that a query selects, so store the result whole before picking columns.
+    A line is damaged if it has other than four fields, a rating that isn't a finite decimal number
+    or a time that isn't a whole one.
     """
-    reader = spark.read.schema(f"{RATINGS_SCHEMA}, raw_line string")
-    return reader.options(**_CSV_OPTIONS, columnNameOfCorruptRecord="raw_line").csv(path)
+    line, fields = F.col("value"), F.col("fields")
+    parsable = F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(F.regexp_replace(line, _FOUR_FIELDS, "$1"))
+    parsed = F.from_csv(parsable, _FIELDS, {**_CSV_OPTIONS, "maxColumns": _MAX_FIELDS})
+    lines = spark.read.text(path).where(F.trim(line) != "").select(line, once_per_row(parsed).alias("fields"))
+    numbers = {"rating": parse_number(fields["rating"]), "epoch_s": parse_whole_number(fields["epoch_s"])}
+
+    rating_lost, time_lost = (fields[name].isNotNull() & F.col(name).isNull() for name in numbers)
+    raw_line = F.when(fields["misshapen"].isNotNull() | rating_lost | time_lost, line).alias("raw_line")
+    return lines.withColumns(numbers).select("fields.user_id", "fields.product_id", *numbers, raw_line)

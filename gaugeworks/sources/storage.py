@@ -6,9 +6,12 @@ They go through Hadoop's `FileSystem`, so they reach whatever storage the sessio
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeworks.session import report_frame
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -53,15 +56,45 @@ def require_replaceable(spark: SparkSession, path: str, own_names: str) -> None:
             raise FileExistsError(f"not replacing {path}: {name} isn't from an earlier run of this job")
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The same as `scan.inputFiles()`, but quick for many thousands of files."""
-    return _strings(scan.sparkSession, scan._jdf.inputFiles())
+def count_input_files(scan: DataFrame) -> int:
+    """How many files a scan has listed, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that a scan has listed, empty ones included. The names never leave the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
+def matching_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The `path` of the few files that match a glob, even of those that Spark's readers hide."""
+    system, location = _resolve(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    return report_frame(spark, [(path,) for path in _strings(spark, paths)], "path string")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless it exists. Having no content, it appears whole or not at all."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
     system, location = _resolve(spark, path)
-    system.createNewFile(location)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name."""
+    system, target = _resolve(spark, path)
+    if not system.rename(_resolve(spark, draft)[1], target):
+        raise OSError(f"could not publish {draft} as {path}")
 
 
 def publish_folder(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> bool:
@@ -71,13 +104,11 @@ def publish_folder(spark: SparkSession, parent: str, name: str, write: Callable[
     see half of it, and repeating a publication after a crash is harmless. This needs a file
     system that renames folders atomically, as HDFS and POSIX ones do.
     """
-    system, target = _resolve(spark, f"{parent}/{name}")
-    if system.exists(target):
+    if exists(spark, f"{parent}/{name}"):
         return False
     draft = f"{parent}/_drafts/{uuid.uuid4().hex}"
     write(draft)
-    if not system.rename(_resolve(spark, draft)[1], target):
-        raise OSError(f"could not publish {draft} as {name}")
+    rename(spark, draft, f"{parent}/{name}")
     return True
 
 

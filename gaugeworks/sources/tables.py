@@ -11,7 +11,6 @@ from gaugeworks.sources import storage
 _SMALLEST_SEGMENT = 4_000
 _LARGEST_SEGMENT = 1_000_000
 
-# Sinks hold a micro-batch while they write it, so its size follows the cluster rather than the table.
 _FILES_PER_TASK_SLOT = 8
 
 
@@ -41,15 +40,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     """
     path = table_path(data_dir, name)
     table = spark.read.parquet(path)
-    files = len(storage.input_files(table))
+    files = storage.count_input_files(table)
     if files < batches:
         path = scratch_path(spark, name)
         write_segments(table, path, segment_size(spark, math.ceil(table.count() / batches)))
-        files = len(storage.input_files(spark.read.schema(table.schema).parquet(path)))
-    files_per_batch = min(math.ceil(files / batches), _FILES_PER_TASK_SLOT * parallelism(spark))
+        files = storage.count_input_files(spark.read.schema(table.schema).parquet(path))
+    files_per_batch = min(math.ceil(files / batches), max_batch_files(spark))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def max_batch_files(spark: SparkSession) -> int:
+    """Sinks hold a micro-batch while they write it, so its size follows the cluster rather than the backlog."""
+    return _FILES_PER_TASK_SLOT * parallelism(spark)
+
+
 def segment_size(spark: SparkSession, batch_rows: int) -> int:
     """Rows per file such that a few whole files make up a micro-batch of `batch_rows`."""
     files = max(1, min(parallelism(spark), batch_rows // _SMALLEST_SEGMENT), math.ceil(batch_rows / _LARGEST_SEGMENT))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.functions.numeric import present
 from gaugeworks.functions.readings import ALERT
-from gaugeworks.functions.times import utc_hour
+from gaugeworks.functions.times import utc_date, utc_hour
 from gaugeworks.operators.decoding import message_readings
 from gaugeworks.sources.keyed_table import KeyedTable
 from gaugeworks.streaming import runner
@@ -21,7 +21,8 @@ class HourlyReadings:
 
     No hour is ever closed, so a stateful aggregation would hold every hour of every sensor in the
     executors for good. The totals live in the stored table instead: each micro-batch contributes
-    its own sums, exactly once, and a late reading simply adds to an old hour.
+    its own sums, exactly once, and a late reading simply adds to an old hour. The table is stored
+    by day, and days without new readings are left alone.
     """
 
     table_path: str
@@ -57,7 +58,7 @@ class HourlyReadings:
         return totals.select("sensor_id", "hour_start", "readings", "alerts", mean, "max_temperature")
 
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.table_path, _add_up, PENDING_BATCHES)
+        return KeyedTable(self.table_path, _add_up, utc_date("hour_start"), PENDING_BATCHES)
 
 
 def _add_up(parts: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.functions.readings import READING_FIELDS, reading_schema
-from gaugeworks.jobs.ingest import ingest_payloads
-from gaugeworks.operators.decoding import decode_messages, is_reading
+from gaugeworks.jobs.ingest import store_parsed
+from gaugeworks.operators.decoding import decode_messages, is_reading, payload_messages
 from gaugeworks.sources.outputs import read_stored
 from gaugeworks.sources.topics import Topic
 from gaugeworks.streaming import runner
 from gaugeworks.streaming.sinks import batch_folder
+from gaugeworks.streaming.subscription import subscribe
 
 _DECODED_SCHEMA = f"message_id bigint, kafka_ts timestamp, msg_value binary, {reading_schema()}, outcome string"
 _DELIVERY_SCHEMA = "message_id bigint, kafka_ts timestamp, value_bytes int, batch_id bigint"
@@ -34,7 +35,8 @@ def ingest_continuously(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        ingest_payloads(batch, history_path, topic, rejects_path, f"stream-{query_id}-{batch_id:010d}")
+        with runner.cached(payload_messages(batch)) as parsed:
+            store_parsed(parsed, history_path, topic, rejects_path, f"stream-{query_id}-{batch_id:010d}")
 
     return runner.start(payloads.writeStream.foreachBatch(write), checkpoint_path, interval_s)
 
@@ -74,14 +76,15 @@ def log_deliveries(
 ) -> StreamingQuery:
     """Work off a topic, at most `max_messages` at a time, recording which batch delivered each message."""
     runner.prepare_tables(spark, checkpoint_path, table_path)
-    receipts = topic.stream(spark, max_messages).select(
-        "message_id", "kafka_ts", F.length("msg_value").alias("value_bytes")
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(batch_folder(table_path, batch_id), mode="overwrite")
 
-    return runner.start(receipts.writeStream.foreachBatch(write), checkpoint_path)
+    def consume(messages: DataFrame) -> StreamingQuery:
+        receipts = messages.select("message_id", "kafka_ts", F.length("msg_value").alias("value_bytes"))
+        return runner.start(receipts.writeStream.foreachBatch(write), checkpoint_path)
+
+    return subscribe(spark, topic, consume, checkpoint_path, max_messages)
 
 
 def read_deliveries(spark: SparkSession, table_path: str) -> DataFrame:

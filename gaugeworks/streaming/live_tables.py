@@ -3,7 +3,7 @@
 None of them uses a watermark: a late row counts however late it is.
 
     table = LiveTable(table_path, checkpoint_path, keys=["sensor_id"])
-    table.start(latest_readings(topic.stream(spark)), interval_s=10)
+    table.start(latest_readings(topic.stream(stream_session(spark))), interval_s=10)
     table.read(spark)
 """
 
@@ -22,11 +22,10 @@ from gaugeworks.functions.times import utc_date
 from gaugeworks.models.serving import score
 from gaugeworks.operators.decoding import decode_messages, is_reading, message_readings
 from gaugeworks.operators.selection import greatest_per_key
-from gaugeworks.session import parallelism, shuffle_partitions
-from gaugeworks.sources.keyed_table import KeyedTable
+from gaugeworks.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, key_bucket
 from gaugeworks.streaming import runner
 
-# Micro-batches that are stored as changes before a table is rewritten whole.
+# Micro-batches that are stored as changes before a partition is rewritten.
 PENDING_BATCHES = 30
 
 
@@ -36,15 +35,13 @@ class LiveTable:
 
     Spark's state store holds the totals, and each micro-batch upserts only the rows it changed.
     State is never evicted, so this suits keys that don't multiply over time: sensors or days.
-
-    Every micro-batch commits each of the `state_partitions`, even an idle one. The default is one
-    per task slot, and the number is fixed for good by the first start.
+    Build the stream in a `stream_session`, which sets the number of state partitions.
     """
 
     table_path: str
     checkpoint_path: str
     keys: Sequence[str] = ()
-    state_partitions: int | None = None
+    buckets: int = DEFAULT_BUCKETS
 
     def start(self, aggregation: DataFrame, interval_s: float | None = None) -> StreamingQuery:
         """Run `aggregation` from where the last start left off, with the totals it had then."""
@@ -58,8 +55,7 @@ class LiveTable:
                 changed.write.save(format="noop", mode="append")
 
         writer = aggregation.writeStream.outputMode("update").foreachBatch(write)
-        with shuffle_partitions(spark, self.state_partitions or parallelism(spark)):
-            return runner.start(writer, self.checkpoint_path, interval_s)
+        return runner.start(writer, self.checkpoint_path, interval_s)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last finished micro-batch."""
@@ -67,7 +63,7 @@ class LiveTable:
 
     def _table(self) -> KeyedTable:
         newest = partial(greatest_per_key, keys=self.keys, order=["_batch_id"])
-        return KeyedTable(self.table_path, newest, PENDING_BATCHES)
+        return KeyedTable(self.table_path, newest, key_bucket(*self.keys, buckets=self.buckets), PENDING_BATCHES)
 
 
 def daily_intake(messages: DataFrame) -> DataFrame:

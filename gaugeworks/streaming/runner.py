@@ -5,7 +5,8 @@ the source's rate limit, and ends by itself; with it, it starts a batch that oft
 """
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,6 +29,15 @@ def start(writer: DataStreamWriter, checkpoint_path: str, interval_s: float | No
     return writer.option("checkpointLocation", checkpoint_path).start()
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Hold a micro-batch, whose size its source bounds, while it is written to several places."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def prepare_tables(spark: SparkSession, checkpoint_path: str, *table_paths: str) -> None:
     """Create the tables that a stream writes by batch number, and refuse to fill used ones afresh.
 

@@ -1,10 +1,13 @@
 """The history folder, topics and the job that feeds both. Damaged texts are made up for the tests."""
 
 import math
+import os
+from datetime import date
 
 import pytest
 
 from gaugeworks.functions.readings import READING_FIELDS
+from gaugeworks.jobs import compaction
 from gaugeworks.jobs.ingest import ingest_payloads, read_rejected_payloads, scan_history
 from gaugeworks.jobs.sensors import SensorStorage
 from gaugeworks.sources import history
@@ -36,18 +39,66 @@ def ingest(spark, store, bodies, batch_name=None):
     return ingest_payloads(payloads, store.history_path, store.topic, store.rejects_path, batch_name)
 
 
-def test_scan_reads_sound_files_and_names_the_malformed_ones(spark, history_folder, caplog):
-    records = scan_history(spark, history_folder).select("file_name", "sensor_id", "status")
+def test_scan_reads_sound_files_and_names_the_others(spark, history_folder, tmp_path, tmp_path_factory, caplog):
+    (tmp_path / "_batch-5.json").write_text("[{}]")
+    skipped_path = str(tmp_path_factory.mktemp("skipped"))
+    records = scan_history(spark, history_folder, skipped_path).records().select("file_name", "sensor_id", "status")
     expected = [("batch-1.json", 1, None), ("batch-1.json", None, "ALERT"), ("batch 2+ü%20.json", None, None)]
     assert_rows(records, expected)
-    assert sorted(record.args[0] for record in caplog.records) == ["cut.json", "empty.json", "lone.json"]
+    malformed = [(name, "malformed") for name in ("cut.json", "empty.json", "lone.json")]
+    assert_rows(spark.read.parquet(skipped_path).drop("scanned_at"), [*malformed, ("_batch-5.json", "hidden")])
+    assert "skipped 4 files" in caplog.text
 
 
-def test_inference_keeps_extra_fields_but_lets_one_value_change_a_type(spark, tmp_path):
-    (tmp_path / "batch-1.json").write_text(HISTORY_FILES["batch-1.json"])
-    inferred = history.read_array_files_inferred(spark, str(tmp_path))
+def test_restored_files_give_their_records_whatever_their_names(spark):
+    names = ["batch-1.json", "_batch-2.json", ".batch-3.json", "escaped~%41+.json", "12:30.json"]
+    files = [(name, f'[{{"sensor_id": {number}}}]') for number, name in enumerate(names)]
+    files += [("_cut.json", "[{"), ("_left.json.tmp", "[{}]")]
+    folder = restore_files(spark.createDataFrame(files, "file_name string, file_text string"))
+    scan = history.scan_array_files(spark, folder)
+    assert_rows(scan.records().select("sensor_id", "file_name"), list(enumerate(names)))
+    assert_rows(scan.skipped(), [("_cut.json", "malformed")])
+
+
+def test_inference_keeps_extra_fields_but_lets_one_value_change_a_type(spark, history_folder):
+    inferred = history.read_array_files_inferred(spark, history_folder).select("record.*")
     assert dict(inferred.dtypes) == {"battery": "bigint", "sensor_id": "string", "status": "string"}
-    assert_rows(inferred, [(80, "1", None), (None, "unit-b", "ALERT")])
+    assert_rows(inferred, [(80, "1", None), (None, "unit-b", "ALERT"), (None, None, None)])
+
+
+def test_compaction_parses_each_file_once_and_leaves_what_it_stored(spark, tmp_path):
+    folder, table = tmp_path / "history", str(tmp_path / "table")
+    folder.mkdir()
+    for number in range(20):
+        (folder / f"{number}.json").write_text('[{"ts": "2025-03-03T23:59:59Z"}, {}]')
+    (folder / "empty.json").touch()
+    assert compaction.compact_history(spark, str(folder), table) == 1
+    stored = files_under(table)
+    assert len(compaction.read_compacted(spark, table).inputFiles()) == 2
+
+    (folder / "0.json").write_text("[{}, {}, {}]")
+    (folder / "late.json").write_text('[{"ts": "2025-03-03T23:00:00-01:00"}]')
+    os.utime(folder / "late.json", (1, 1))
+    untouched = files_under(folder)
+    assert [compaction.compact_history(spark, str(folder), table) for _ in range(2)] == [2, 3]
+    assert files_under(table).items() > stored.items() and files_under(folder) == untouched
+    days = compaction.read_compacted(spark, table).groupBy("load_no", "event_date", "element_no").count()
+    assert_rows(days, [(1, date(2025, 3, 3), 0, 20), (1, None, 1, 20), (2, date(2025, 3, 4), 0, 1)])
+    assert_rows(compaction.loaded_files(spark, table).groupBy("malformed").count(), [(False, 21), (True, 1)])
+
+
+def test_appended_records_keep_their_keys_under_any_scan_and_after_more_batches(spark, tmp_path):
+    def keys(partition_bytes):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", partition_bytes)
+        return {row.record_key for row in history.read_history(session, str(tmp_path)).collect()}
+
+    identical = spark.createDataFrame([{"sensor_id": 1}] * 500, READING_SCHEMA).coalesce(2)
+    history.append_readings(identical, str(tmp_path))
+    first = keys("1m")
+    assert len(first) == 500 and keys("2k") == first
+    history.append_readings(identical, str(tmp_path))
+    assert len(keys("1m") - first) == len(keys("1m") & first) == 500
 
 
 def test_appending_leaves_old_files_alone_and_reads_back_exactly(spark, history_folder):
@@ -107,7 +158,7 @@ def test_file_topic_ids_are_unique_and_rise_with_each_batch(spark, tmp_path):
 def test_file_topic_refuses_a_limit_that_its_files_may_exceed(spark, tmp_path):
     with pytest.raises(ValueError, match="limit of 10"):
         FileTopic(str(tmp_path), segment_messages=11).stream(spark, max_messages=10)
-    FileTopic(str(tmp_path), segment_messages=50).publish(spark.createDataFrame([("{}",)], "text string"), "large")
+    FileTopic(str(tmp_path)).publish(spark.createDataFrame([("{}",)] * 50, "text string").coalesce(1), "large")
     with pytest.raises(ValueError, match="up to 50 messages"):
         FileTopic(str(tmp_path), segment_messages=5).stream(spark, max_messages=10)
 

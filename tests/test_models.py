@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.readings import MEASUREMENTS, alert_label
 from gaugeworks.models import backtest, features, forest, logistic, serving, splits, tuning
-from tests.support import READING_SCHEMA, assert_rows, at, invented_readings, pairwise_auc, rows_of
+from tests.support import READING_SCHEMA, assert_rows, at, final_plan, invented_readings, pairwise_auc, rows_of
 
 UNUSABLE = [
     {"temperature": 20.0, "humidity": 50.0, "pressure": 1000.0, "status": "alert"},
@@ -59,24 +59,25 @@ def test_labels_follow_frequency_then_code_point_and_skip_unseen_values(spark, b
     assert_rows(features.apply_frequency_index(others, index, broadcast_bytes), expected)
 
 
-def test_cells_account_for_every_usable_reading_and_stay_bounded(spark):
-    noise = [(F.xxhash64("id", F.lit(name)) / 2.0**63).alias(name) for name in MEASUREMENTS]
-    status = F.when(F.col("id") < 100_000, "ALERT").otherwise("NORMAL").alias("status")
-    readings = spark.range(400_000).select(*noise, status)
-    cells = forest.tally_cells(readings)
-    assert cells.count() <= 2 * forest.BINS**3
-    assert_rows(cells.groupBy("status").sum("weight"), [("ALERT", 100_000), ("NORMAL", 300_000)])
+def test_forest_does_well_on_unseen_readings(unseen, model):
+    assert min(serving.assess(model, unseen)) > 0.97
 
 
-def test_forest_on_cells_is_as_good_as_one_on_single_readings(history, unseen, model):
-    plain = RandomForestClassifier(numTrees=20, maxDepth=10, seed=1)
-    on_readings = serving.assess(features.fit_classifier(plain, history.where("sensor_id IS NOT NULL")), unseen)
-    on_cells = serving.assess(model, unseen)
-    assert min(on_cells) > 0.97
-    assert on_cells == pytest.approx(on_readings, abs=0.015)
+def test_forest_finds_a_small_group_of_alerts_between_two_large_normal_ones(spark):
+    def readings(count, temperature, status):
+        measurements = {"temperature": temperature, "humidity": 3 * temperature, "pressure": temperature + 990}
+        return [{**measurements, "status": status}] * count
 
+    known = table(spark, readings(4900, 10.0, "NORMAL") + readings(200, 12.0, "ALERT") + readings(4900, 20.0, "NORMAL"))
+    scored = serving.score(forest.fit_forest(known), known)
+    assert_rows(scored.groupBy("status", "prediction").count(), [("NORMAL", 0.0, 9800), ("ALERT", 1.0, 200)])
 
-@pytest.mark.parametrize("bins", [forest.BINS, 400])
+
+def test_scoring_needs_no_join(unseen, model):
+    assert "Join" not in final_plan(serving.score(model, unseen))
+
+
+@pytest.mark.parametrize("bins", [32, 400])
 def test_scores_equal_mllibs_own_for_every_kind_of_reading(history, unseen, bins):
     noisy = history.where("sensor_id IS NOT NULL").withColumn("status", F.expr("if(sensor_id = 0, 'ALERT', status)"))
     fitted = features.fit_classifier(RandomForestClassifier(numTrees=5, maxDepth=8, maxBins=bins, seed=1), noisy)
@@ -100,11 +101,12 @@ def test_training_again_gives_the_same_forest(history, model):
     assert again.stages[-1].toDebugString.splitlines()[1:] == model.stages[-1].toDebugString.splitlines()[1:]
 
 
-def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(spark):
+@pytest.mark.parametrize("fit", [forest.fit_forest, logistic.fit_logistic])
+def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(spark, fit):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()
     readings = table(session, invented_readings(50))
-    assert len(serving.score(forest.fit_forest(readings), readings).collect()) == 50
+    assert len(serving.score(fit(readings), readings).collect()) == 50
 
 
 def test_one_class_and_constant_measurements_still_give_a_model(spark):
@@ -126,7 +128,6 @@ def test_every_tree_sees_a_large_group_of_identical_readings(spark):
     normal = {"temperature": 20.0, "humidity": 40.0, "pressure": 1010.0, "status": "NORMAL"}
     alert = {"temperature": 90.0, "humidity": 95.0, "pressure": 950.0, "status": "ALERT"}
     readings = table(spark, [normal] * 8001 + [alert] * 2003)
-    assert_rows(forest.tally_cells(readings).groupBy("status").sum("weight"), [("NORMAL", 8001), ("ALERT", 2003)])
     scored = serving.score(forest.fit_forest(readings), readings)
     assert_rows(scored.select("status", "alert_probability").distinct(), [("NORMAL", 0.0), ("ALERT", 1.0)])
 
@@ -142,7 +143,7 @@ def test_search_prefers_the_better_forest_and_on_a_tie_the_smaller(history):
     assert search.best.size == (3, 6) == (search.model.stages[-1].getNumTrees, search.model.stages[-1].getMaxDepth())
     assert sum(search.fold_rows) == 3000
 
-    obvious = history.withColumns({name: alert_label() + F.col(name) / 1e4 for name in MEASUREMENTS})
+    obvious = history.withColumns({name: alert_label() + F.col("sensor_id") / 100 for name in MEASUREMENTS})
     tied = tuning.cross_validate(obvious.where("sensor_id IS NOT NULL"), "ts", grid)
     assert [candidate.mean_auc for candidate in tied.candidates] == [1.0, 1.0]
     assert tied.best.size == (3, 1)

@@ -10,8 +10,7 @@ import pytest
 from gaugeworks.functions.times import Period
 from gaugeworks.jobs.ratings import load_ratings, merge_ratings_load, read_cohort_stats, run_hypothesis_test
 from gaugeworks.operators import cohorts
-from gaugeworks.sources.ratings_csv import RATINGS_SCHEMA
-from tests.support import assert_rows, rows_of
+from tests.support import RATINGS_SCHEMA, assert_rows, rows_of
 
 APRIL_1, JULY_1 = 1396310400, 1404172800
 
@@ -113,3 +112,37 @@ def test_merged_loads_equal_one_pass_in_any_order_and_ignore_repeats(spark, tmp_
     expected = [("p", "above", 48, statistics.fmean(everything), statistics.variance(everything), 4)]
     expected += [(f"only{load}", "below", 1, 1.0, None, load) for load in loads]
     assert_rows(rows_of(read_cohort_stats(spark, str(tmp_path))), expected, rel=1e-5)
+
+
+def test_only_decimal_numbers_are_ratings_and_only_spaces_are_no_line(spark, tmp_path):
+    # These damaged lines are made up for the test.
+    lines = {f"u,p,{rating},1": ("u", "p", None, 1, True) for rating in ("5d", "4f", "0x1p2", "NaN", "Inf", "1e999")}
+    lines |= {
+        "u,p,+.45e1,-7": ("u", "p", 4.5, -7, False),
+        "u,p,4,1.0": ("u", "p", 4.0, None, True),
+        "\t": ("\t", None, None, None, True),
+        'u,"p,""q""",2,3' + ",x" * 1_100_000: ("u", 'p,"q"', 2.0, 3, True),
+        "v" * 30_000 + ",p,2,3": ("v" * 30_000, "p", 2.0, 3, False),
+    }
+    (tmp_path / "dump.csv").write_text("\n".join([*lines, "", "   "]))
+    loaded = load_ratings(spark, str(tmp_path / "dump.csv"), str(tmp_path / "table"))
+    assert_rows(loaded.drop("raw_line"), list(lines.values()))
+    tested = run_hypothesis_test(spark, str(tmp_path / "dump.csv"), 1970, (1, 1)).first()
+    assert (tested.period_rows, tested.above_rows, tested.below_rows) == (8, 0, 2)
+
+
+def test_cohort_statistics_by_month_worked_out_by_hand(spark):
+    june = [("a", 4.0), ("a", 5.0), (None, 4.5), ("b", 3.0), ("b", math.nan), ("b", math.inf), ("b", None), ("c", 2.5)]
+    ratings = rated(spark, [*((*row, JULY_1 - 1) for row in june), ("a", 5.0, JULY_1), ("a", 5.0, None)])
+    stats = cohorts.cohort_stats(cohorts.dated(ratings), by=["rating_month"])
+    assert_rows(stats, [(6, "above", 3, 4.5, 0.25, 1), (6, "below", 1, 2.5, None, 1), (7, "above", 1, 5.0, None, 1)])
+
+
+def test_rating_shift_worked_out_by_hand(spark):
+    january_1 = 1388534400
+    counted = [("a", 1.0, january_1), ("a", 3.0, APRIL_1 - 1), ("a", 3.0, APRIL_1), ("a", 5.0, JULY_1 - 1)]
+    ignored = [("a", 5.0, january_1 - 1), ("a", 1.0, JULY_1), ("a", math.nan, APRIL_1), (None, 1.0, APRIL_1)]
+    shift = cohorts.rating_shift(rated(spark, [*counted, *ignored, ("b", 2.0, APRIL_1), ("c", None, APRIL_1)]))
+    # With two degrees of freedom, p is 1 - t / sqrt(2 + t * t).
+    tested = ("a", 2, 2, 2.0, 4.0, math.sqrt(2), 2.0, 1 - math.sqrt(0.5))
+    assert_rows(shift, [tested, ("b", 0, 1, None, 2.0, None, None, None)])

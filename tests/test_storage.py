@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from gaugeworks.models.features import assembler
 from gaugeworks.models.serving import save_model
 from gaugeworks.session import checkpoint_root, report_frame, scratch_path
-from gaugeworks.sources import storage
-from gaugeworks.sources.keyed_table import KeyedTable
+from gaugeworks.sources import journal, storage
+from gaugeworks.sources.keyed_table import KeyedTable, key_bucket
 from gaugeworks.sources.outputs import write_csv_report
 from tests.support import assert_rows, at, files_under
 
@@ -68,26 +68,48 @@ def test_a_half_written_folder_is_never_seen(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), [("a", 2)])
 
 
-@pytest.mark.parametrize(("max_pending", "full_copies"), [(0, 5), (2, 2)])
-def test_each_delivery_counts_once_across_writers(spark, tmp_path, max_pending, full_copies):
-    for delivery in range(5):
+@pytest.mark.parametrize(("max_pending", "folders_read"), [(0, [1, 1, 1, 1, 1]), (2, [1, 2, 3, 1, 2])])
+def test_each_delivery_counts_once_across_writers(spark, tmp_path, max_pending, folders_read):
+    def table():
+        return KeyedTable(str(tmp_path), add_up, key_bucket("key", buckets=1), max_pending)
+
+    deliveries = [0, 1, 7, 2, 8]
+    for count, delivery in enumerate(deliveries, start=1):
         rows = amounts(spark, shared=1, **{f"own{delivery}": 7})
-        assert KeyedTable(str(tmp_path), add_up, max_pending).upsert(rows, delivery)
-        assert not KeyedTable(str(tmp_path), add_up, max_pending).upsert(rows, delivery // 2)
-        expected = [("shared", delivery + 1), *((f"own{earlier}", 7) for earlier in range(delivery + 1))]
-        assert_rows(KeyedTable(str(tmp_path), add_up).read(spark), expected)
-    assert len(list(tmp_path.glob("*_full_*"))) == full_copies
+        assert table().upsert(rows, delivery)
+        assert not any(table().upsert(rows, earlier) for earlier in deliveries[:count])
+        assert_rows(table().read(spark), [("shared", count), *((f"own{earlier}", 7) for earlier in deliveries[:count])])
+        assert len({Path(file).parent for file in table().read(spark).inputFiles()}) == folders_read[count - 1]
+
+
+def test_a_delivery_leaves_the_files_of_other_partitions_alone(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), add_up, key_bucket("key", buckets=4))
+    table.upsert(amounts(spark))
+    assert_rows(table.read(spark), [])
+    table.upsert(amounts(spark, **{f"k{number}": 1 for number in range(40)}))
+    before = set(table.read(spark).inputFiles())
+    table.upsert(amounts(spark, k0=5))
+    after = set(table.read(spark).inputFiles())
+    assert (len(before), len(before & after), len(after)) == (4, 3, 4)
+    assert_rows(table.read(spark), [(f"k{number}", 1 if number else 6) for number in range(40)])
+
+
+def test_a_journal_knows_its_latest_record_at_every_length(spark, tmp_path):
+    assert journal.latest(spark, str(tmp_path)) is None
+    for count in range(1, 11):
+        assert journal.append(spark, str(tmp_path), {"ü": count}) == count
+        assert journal.latest(spark, str(tmp_path)) == {"ü": count}
 
 
-def test_a_delivery_that_stops_before_its_marker_does_not_count(spark, tmp_path, monkeypatch):
-    table = KeyedTable(str(tmp_path), add_up)
+def test_a_delivery_that_stops_before_its_record_does_not_count(spark, tmp_path, monkeypatch):
+    table = KeyedTable(str(tmp_path), add_up, key_bucket("key"))
     table.upsert(amounts(spark, a=1), 1)
 
     def fail(*_):
         raise OSError("connection lost")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
-        patch.setattr(storage, "create_marker", fail)
+        patch.setattr(storage, "rename", fail)
         table.upsert(amounts(spark, a=10), 2)
     assert_rows(table.read(spark), [("a", 1)])
     table.upsert(amounts(spark, a=10), 2)
@@ -96,7 +118,7 @@ def test_a_delivery_that_stops_before_its_marker_does_not_count(spark, tmp_path,
 
 def test_reading_before_any_delivery_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been delivered"):
-        KeyedTable(str(tmp_path), add_up).read(spark)
+        KeyedTable(str(tmp_path), add_up, key_bucket("key")).read(spark)
 
 
 def test_replacing_a_result_never_clears_unrelated_files(spark, tmp_path):

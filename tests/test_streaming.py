@@ -2,16 +2,22 @@
 
 import json
 import math
+import time
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gaugeworks.functions.readings import READING_FIELDS, alert_label, is_usable
+from gaugeworks.jobs.monitoring import monitor_service
 from gaugeworks.jobs.sensors import SensorStorage
 from gaugeworks.models import forest, serving
-from gaugeworks.operators import cohorts, decoding, monitoring
-from gaugeworks.plans.streams import stream_rate_limit
+from gaugeworks.operators import cohorts, decoding, evaluation, monitoring
+from gaugeworks.plans.ingestion_sql import PAYLOAD_RECORDS
+from gaugeworks.plans.streams import rate_limited_scoring_job, stream_rate_limit
+from gaugeworks.session import stream_session
 from gaugeworks.sources.history import read_history
 from gaugeworks.sources.keyed_table import KeyedTable
 from gaugeworks.sources.tables import stream_table
@@ -54,7 +60,7 @@ def model_path(spark, tmp_path_factory):
 
 @pytest.fixture
 def service(model_path, tmp_path):
-    return ScoringService(model_path, *(str(tmp_path / name) for name in ("predictions", "metrics", "progress")))
+    return replace(ScoringService.under(str(tmp_path)), model_path=model_path)
 
 
 @contextmanager
@@ -72,6 +78,11 @@ def crash_in(owner, method, after_its_work=True):
         yield
 
 
+def run_report(spark, topic, service):
+    tables = service.predictions(spark), service.metrics(spark), service.intake(spark)
+    return monitoring.run_report(topic.read(spark), *tables)
+
+
 def test_scoring_resumes_without_losing_or_repeating_anything(spark, topic, send, service):
     send(HOT, MILD, b"link check", {})
     service.start(topic.stream(spark)).awaitTermination()
@@ -84,7 +95,8 @@ def test_scoring_resumes_without_losing_or_repeating_anything(spark, topic, send
     scored = [(0, 0, False), (1, 0, False), (3, 0, True), (4, 1, False)]
     assert_rows(predictions.select("message_id", "batch_id", "incomplete"), scored)
     assert_rows(predictions.where("NOT incomplete").select("message_id", "prediction"), [(0, 1.0), (1, 0.0), (4, 1.0)])
-    assert_rows(service.metrics(spark).select("batch_id", "row_count", "undecodable"), [(0, 3, 1), (1, 1, 2)])
+    assert_rows(service.metrics(spark).select("batch_id", "row_count", "run_id"), [(0, 3, 1), (1, 1, 3)])
+    assert_rows(service.intake(spark).select("batch_id", "scored", "undecodable"), [(0, 3, 1), (1, 1, 2)])
     rebuilt = monitoring.batch_metrics(predictions, ["batch_id"])
     assert_rows(service.metrics(spark).select(rebuilt.columns), [tuple(row) for row in rebuilt.collect()])
 
@@ -93,6 +105,50 @@ def test_scoring_resumes_without_losing_or_repeating_anything(spark, topic, send
     for _ in range(2):
         service.start(topic.stream(spark)).awaitTermination()
     assert (files_under(service.predictions_path), files_under(service.metrics_path)) == stored
+    assert_rows(run_report(spark, topic, service).select("scored_records", "undecodable", "backlog"), [(4, 4, 0)])
+
+
+def test_a_limit_holds_on_a_topic_that_was_not_cut_for_it(spark, topic, send, service):
+    send(*[HOT, MILD] * 11)
+    service.subscribe(spark, topic, max_messages=10).awaitTermination()
+    query = service.subscribe(spark, topic, max_messages=10, interval_s=0.2)
+    send(*[MILD] * 12)
+    deadline = time.monotonic() + 120
+    while sum(done["numInputRows"] for done in query.recentProgress) < 12 and time.monotonic() < deadline:
+        query.awaitTermination(0.2)
+    query.stop()
+    while spark.streams.active and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not spark.streams.active
+    assert_rows(service.predictions(spark).select("message_id"), [(number,) for number in range(34)])
+    assert_rows(service.metrics(spark).select("run_id", "row_count"), [(1, 10), (1, 10), (1, 2), (2, 10), (2, 2)])
+
+
+def test_a_service_is_monitored_from_its_own_tables(spark, topic, service, tmp_path):
+    week = 7 * 24 * 3600
+    known = {"sensor_id": 4, "ts": str(at())}
+    runs = [
+        [(0, {**HOT, **known, "status": "ALERT"}), (week - 1, {**MILD, "status": "ALERT"}), (week, [])],
+        [(2 * week, {**HOT, **known}), (3 * week, {**MILD, "status": "NORMAL"})],
+    ]
+    for number, messages in enumerate(runs):
+        rows = [(sent, None, json.dumps(value).encode(), at(sent)) for sent, value in messages]
+        topic.load(spark.createDataFrame(rows, ENVELOPE_SCHEMA), str(number))
+        service.subscribe(spark, topic).awaitTermination()
+
+    weeks = monitor_service(spark, service, str(tmp_path / "reports"))
+    expected = [(1, 2, 0, 2, 1, 2, 1), (1, 0, 1, 2, 0, 0, 0), (2, 1, 0, 1, 1, 0, 0), (2, 1, 0, 2, 0, 1, 1)]
+    assert_rows(weeks.drop("elapsed_s", "throughput"), [(at(n * week).date(), *row) for n, row in enumerate(expected)])
+    assert all(row.throughput == row.records_so_far / row.elapsed_s > 0 for row in weeks.collect())
+    reports = {name: spark.read.parquet(str(tmp_path / "reports" / name)) for name in ("runs", "most_alerted_sensors")}
+    assert_rows(reports["runs"].select("run_id", "total_records"), [(1, 2), (2, 2)])
+    assert_rows(reports["most_alerted_sensors"], [(at().date(), 1, 4, 2, 2, 100.0)])
+
+    predictions = service.predictions(spark)
+    assert monitoring.running_throughput(predictions).where("records_so_far = 2 AND throughput > 0").count() == 2
+    assert monitoring.latest_predictions(predictions).count() == 4
+    assert monitoring.service_summary(service.metrics(spark)).first()["total_records"] == 4
+    assert evaluation.confusion(evaluation.outcomes(predictions)).first()["accuracy"] == pytest.approx(2 / 3)
 
 
 def test_a_standing_service_picks_up_new_messages_and_stops_on_time(spark, topic, send, service):
@@ -103,7 +159,7 @@ def test_a_standing_service_picks_up_new_messages_and_stops_on_time(spark, topic
     runner.run_for(query, seconds=0.3)
     assert not query.isActive
     send(HOT)
-    report = monitoring.run_report(topic.read(spark), service.predictions(spark), service.metrics(spark)).first()
+    report = run_report(spark, topic, service).first()
     assert (report.num_batches, report.scored_records, report.undecodable, report.backlog) == (2, 2, 1, 1)
     assert report.alert_pct == 50
     assert report.throughput_per_s > 0
@@ -163,10 +219,10 @@ def test_a_new_checkpoint_is_refused_for_a_used_table(spark, topic, send, tmp_pa
 
 
 def test_latest_reading_survives_a_replay_and_ignores_late_messages(spark, topic, send, tmp_path):
-    table = live_tables.LiveTable(str(tmp_path / "table"), str(tmp_path / "progress"), ["sensor_id"], 3)
+    table = live_tables.LiveTable(str(tmp_path / "table"), str(tmp_path / "progress"), ["sensor_id"])
 
     def run():
-        table.start(live_tables.latest_readings(topic.stream(spark))).awaitTermination()
+        table.start(live_tables.latest_readings(topic.stream(stream_session(spark, 3)))).awaitTermination()
 
     send({"sensor_id": 1, "ts": at(5), **HOT}, {"sensor_id": 2, "ts": at(5), "status": "ALERT"})
     run()
@@ -177,7 +233,7 @@ def test_latest_reading_survives_a_replay_and_ignores_late_messages(spark, topic
     run()
     expected = [(1, None, None, None, None, at(5), 2, 3), (2, None, None, None, "ALERT", at(5), 1, 1)]
     assert_rows(table.read(spark), expected)
-    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == table.state_partitions
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -200,3 +256,14 @@ def test_backlog_is_worked_off_within_the_rate_limit(spark, data_dir):
     assert min(sizes) == 0
     assert max(sizes.values()) <= 1000
     assert len(sizes) <= 2 * math.ceil(sizes.total() / 1000)
+
+
+def test_ingested_payloads_are_scored_a_thousand_at_a_time(spark, data_dir):
+    scored = rate_limited_scoring_job(spark, data_dir)
+    records = f"SELECT * EXCLUDE (payload_id, element_no) FROM ({PAYLOAD_RECORDS})"
+    assert_matches_sql(scored.select(*READING_FIELDS), records, data_dir)
+    sizes = Counter((row.batch_id, row.batch_rows) for row in scored.collect())
+    assert all(count == claimed <= 1000 for (_, claimed), count in sizes.items())
+    assert 1 < len(sizes) <= 2 * math.ceil(sizes.total() / 1000)
+    checked = scored.where(is_usable())
+    assert checked.where(scored.prediction == alert_label()).count() >= 0.88 * checked.count()

@@ -1,7 +1,6 @@
 """Finding benchmark items inside documents by size-partitioned MinHash containment search."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

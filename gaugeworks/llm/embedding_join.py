@@ -229,7 +229,8 @@ def _close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
             F.array(*(F.max(F.col("high")[axis]) for axis in axes)),
         )
         for side in ("left", "right"):
-            pairs = pairs.join(boxes.toDF("class", side, f"{side}_part", f"{side}_low", f"{side}_high"), ["class", side])
+            parts = boxes.toDF("class", side, f"{side}_part", f"{side}_low", f"{side}_high")
+            pairs = pairs.join(parts, ["class", side])
         squared_gap = sum((_gap(axis) ** 2 for axis in axes), F.lit(0.0))
         close = pairs.where((F.col("left_part") <= F.col("right_part")) & (squared_gap <= epsilon**2))
         pairs = close.select("class", "left_part", "right_part").toDF("class", "left", "right")

@@ -104,7 +104,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", spread=True)
     pairs = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     closest = F.min_by("item_id", F.struct(-F.col("containment"), "item_id")).alias("item_id")
-    leaks = pairs.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"), closest)
+    figures = F.count("*").alias("n_items"), F.max("containment").alias("containment"), closest
+    leaks = pairs.groupBy("doc_id").agg(*figures)
     flagged = docs.select("doc_id").join(leaks, "doc_id", "left").fillna(0, ["n_items", "containment"])
     return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment", "item_id")
 

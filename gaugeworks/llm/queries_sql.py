@@ -6,7 +6,8 @@ WITH rules(rule_host, rule_path, verdict) AS (
         ('org', '/fr/', 'allow')
 ), urls AS (
     SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part,
-        translate(part['host'], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, part['path'] AS path
+        translate(part['host'], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        part['path'] AS path
     FROM pages
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
@@ -21,7 +22,8 @@ WITH texts AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n_words FROM texts
 ), windows AS (
     SELECT doc_id, place,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS text
+        string_agg(word, ' ') OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS text
     FROM words QUALIFY place + 20 <= n_words
 ), repeats AS (
     SELECT doc_id, place FROM windows QUALIFY row_number() OVER (PARTITION BY text ORDER BY doc_id, place) > 1

@@ -108,7 +108,8 @@ def _requests(placed: DataFrame, edges: DataFrame, number: int) -> DataFrame:
     A document only follows a neighbour that outranks it, by degree and then by a fresh draw.
     Otherwise two neighbours would trade places for ever.
     """
-    ranked = placed.select("doc_id", "size", "shard", (F.col("degree") + unit_hash("doc_id", F.lit(number))).alias("rank"))
+    rank = F.col("degree") + unit_hash("doc_id", F.lit(number))
+    ranked = placed.select("doc_id", "size", "shard", rank.alias("rank"))
     neighbours = ranked.drop("size").toDF("neighbour", "wanted", "leader")
     votes = edges.join(neighbours, "neighbour").groupBy("doc_id", "wanted")
     votes = votes.agg(F.count("*").alias("votes"), F.max("leader").alias("leader"))

@@ -72,6 +72,9 @@ def learn_templates(shapes: DataFrame, smoothing: float, min_support: int, min_z
 
     Purity is the share of good pages after adding `smoothing` imaginary ones that are as good as the
     host's, whose purity is drawn towards that of all pages in the same way.
+
+    Totals are written out before they are joined back. Adaptive execution splits a large host's side
+    of a join only if the other side doesn't come straight from an aggregation.
     """
     segments = F.filter(F.split("shape", "/"), lambda segment: segment != "")
     shapes = materialize_table(shapes.withColumns({"segments": segments, "template": F.lit("")}), "shapes")
@@ -87,6 +90,7 @@ def learn_templates(shapes: DataFrame, smoothing: float, min_support: int, min_z
     hosts = _totals(shapes, "host").select("host", purity(1 - bad / labelled if labelled else 1.0).alias("prior"))
     templates = _totals(shapes, "host", "template").join(materialize_table(hosts, "hosts"), "host")
     templates = templates.select("host", "template", purity(F.col("prior")).alias("purity"))
+    templates = materialize_table(templates, "templates")
     return shapes.select("host", "shape", "template").join(templates, ["host", "template"])
 
 
@@ -134,7 +138,7 @@ def _grow(shapes: DataFrame, level: int, min_support: int, min_z: float) -> Data
     literal = literal.select("host", "template", "segment", F.col("segment").alias("literal"))
 
     step = F.when(F.col("segment").isNotNull(), F.coalesce("literal", F.lit("*")))
-    grown = shapes.join(literal, ["host", "template", "segment"], "left")
+    grown = shapes.join(materialize_table(literal, "branches"), ["host", "template", "segment"], "left")
     return grown.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "literal")
 
 

@@ -63,7 +63,8 @@ def test_no_documents(spark):
 
 
 def test_sample_corpus(spark, data_dir):
-    fingerprints = {doc_id: fingerprint(text) for doc_id, text in sql_rows("SELECT doc_id, text FROM documents", data_dir)}
+    texts = sql_rows("SELECT doc_id, text FROM documents", data_dir)
+    fingerprints = {doc_id: fingerprint(text) for doc_id, text in texts}
     roots = components(fingerprints)
     expected = [(doc_id, f"{fingerprints[doc_id]:016x}", root, root == doc_id) for doc_id, root in roots.items()]
     assert_rows(near_duplicate_documents(spark, data_dir), expected)

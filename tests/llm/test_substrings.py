@@ -48,7 +48,8 @@ def test_passages_of_exactly_the_window_and_odd_texts(spark):
 def test_few_words_with_and_without_crowded_minimisers(spark, width, minimiser, capacity):
     generator = random.Random(width)
     texts = {doc_id: " ".join(generator.choices("aabé", k=generator.randrange(40))) for doc_id in range(80)}
-    assert_rows(remove_repeated_passages(documents(spark, texts), width, minimiser, capacity), brute_force(texts, width))
+    cleaned = remove_repeated_passages(documents(spark, texts), width, minimiser, capacity)
+    assert_rows(cleaned, brute_force(texts, width))
 
 
 def test_words_with_equal_hashes_are_told_apart(spark):

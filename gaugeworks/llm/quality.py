@@ -50,6 +50,10 @@ class Logistic:
         """The log odds of label 1 for each row, whichever other rows are scored with it."""
         return (features * self.weights).sum(axis=1) + self.bias
 
+    def chances(self, features: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each row."""
+        return _sigmoid(self.logits(features))
+
 
 def score_quality(
     docs: DataFrame,
@@ -96,7 +100,7 @@ def score_quality(
 
 @dataclass(frozen=True)
 class _Combined:
-    """Each view's classifier and calibration, and the regression over the calibrated log odds."""
+    """Each view's classifier and calibration, and the regression over the calibrated probabilities."""
 
     classifiers: dict[str, Logistic]
     calibrations: dict[str, Logistic]
@@ -105,10 +109,10 @@ class _Combined:
     def scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw = {view: self.classifiers[view].logits(feature_matrix(batch, view)) for view in VIEWS}
-            calibrated = [self.calibrations[view].logits(raw[view][:, None]) for view in VIEWS]
-            logits = [*calibrated, self.blend.logits(np.column_stack(calibrated))]
+            calibrated = [self.calibrations[view].chances(raw[view][:, None]) for view in VIEWS]
+            blended = self.blend.chances(np.column_stack(calibrated) - 0.5)
             names = ["doc_id", *(f"{view}_score" for view in VIEWS), "score"]
-            yield pa.record_batch([batch["doc_id"], *map(_sigmoid, logits)], names)
+            yield pa.record_batch([batch["doc_id"], *calibrated, blended], names)
 
 
 class _CoTrainer:
@@ -149,8 +153,9 @@ class _CoTrainer:
             for view, classifier in self.fit_views(folds != fold).items():
                 unseen[view][folds == fold, 0] = classifier.logits(self.features[view][folds == fold])
         calibrations = {view: Logistic.fit(unseen[view], self.labels, self.importance, 1.0) for view in VIEWS}
-        calibrated = np.column_stack([calibrations[view].logits(unseen[view]) for view in VIEWS])
-        return _Combined(self.fit_views(), calibrations, Logistic.fit(calibrated, self.labels, self.importance, 1.0))
+        calibrated = np.column_stack([calibrations[view].chances(unseen[view]) for view in VIEWS])
+        blend = Logistic.fit(calibrated - 0.5, self.labels, self.importance, _RIDGE)
+        return _Combined(self.fit_views(), calibrations, blend)
 
 
 def _surest(

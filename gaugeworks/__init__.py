@@ -1,3 +1,3 @@
-"""Hypothesis tests, sensor classification and numerical integration on Apache Spark."""
+"""Hypothesis tests, sensor classification, numerical integration and corpus preparation on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

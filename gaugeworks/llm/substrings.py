@@ -1,7 +1,7 @@
 """Removing repeated passages by counting word windows exactly in minimiser buckets."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,6 +23,9 @@ _PACKING_BYTES = 8 << 20
 # The bound on the broadcast list of crowded minimisers: 32 MB.
 _MAX_CROWDED = 4_000_000
 
+# A full bucket's load is estimated from about this many windows, which is good to a tenth.
+_SKETCHED_WINDOWS = 2_000
+
 # A run is `windows` consecutive windows of a document, the first of which begins at word `start`.
 _RUN_COLUMNS = ["doc_id", "start", "windows"]
 _RUN_SCHEMA = "doc_id long, start int, windows int"
@@ -59,18 +62,19 @@ def repeated_windows(texts: DataFrame, window_words: int, minimiser_words: int,
     and compares the words themselves, so no hash collision can remove anything.
 
     A passage that is everywhere is spelled out only once for each chunk of input. A phrase that is
-    the minimiser of too many different windows is found beforehand, and those windows are dealt
-    out singly by their own hash.
+    the minimiser of too many different strings is found beforehand. Its windows then go by a longer
+    minimiser, or if that is crowded too, singly by their own hash.
     """
     if not 1 <= minimiser_words <= window_words:
         raise ValueError("minimiser_words must be between 1 and window_words")
     spark = texts.sparkSession
-    cutter = _Cutter(window_words, minimiser_words)
-    loads = texts.select("text").mapInArrow(cutter.loads, "minimiser long, windows long")
-    loads = loads.groupBy("minimiser").agg(F.sum("windows").alias("windows"))
+    cutter = _Cutter(window_words, (minimiser_words, (minimiser_words + window_words) // 2))
+    one_in = max(bucket_windows // _SKETCHED_WINDOWS, 1)
+    sketch = texts.select("text").mapInArrow(partial(cutter.sketch, one_in), "minimiser long, run long, windows long")
+    loads = sketch.distinct().rollup("minimiser").agg((F.sum("windows") * one_in).alias("windows"))
     heavy = loads.where(F.col("minimiser").isNull() | (F.col("windows") > bucket_windows))
     heavy = heavy.orderBy(F.desc("windows"), "minimiser").limit(_MAX_CROWDED).toArrow()
-    total = pc.max(heavy["windows"]).as_py() or 0
+    total = (pc.max(heavy["windows"]).as_py() or 0) / len(cutter.minimiser_lengths)
     crowded = spark.sparkContext.broadcast(np.sort(heavy["minimiser"].drop_null().to_numpy().view(np.uint64)))
 
     buckets = max(math.ceil(total / bucket_windows), 4 * parallelism(spark))
@@ -87,18 +91,22 @@ class _Cutter:
     """Cuts texts into runs of windows that share a minimiser."""
 
     window_words: int
-    minimiser_words: int
+    minimiser_lengths: tuple[int, ...]
+
+    def sketch(self, one_in: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The minimiser, hash and windows of the runs whose hash is a multiple of `one_in`, at each length.
 
-    def loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Windows of each minimiser that leads several different runs in a chunk; under null, all windows."""
+        That estimates the different strings of each minimiser, which decides where they go and nothing else.
+        """
         for chunk in text_chunks(batches):
-            starts, minimisers, hashes = self._windows(split_words(chunk["text"].to_pylist()))
-            first, windows = _runs(starts, minimisers)
-            distinct = np.unique(hashes[first], return_index=True)[1]
-            keys, owner, runs = np.unique(minimisers[first[distinct]], return_inverse=True, return_counts=True)
-            load = np.bincount(owner, windows[distinct]).astype(np.int64)
-            yield pa.record_batch({"minimiser": keys[runs > 1].view(np.int64), "windows": load[runs > 1]})
-            yield pa.record_batch({"minimiser": pa.nulls(1, pa.int64()), "windows": [len(starts)]})
+            words = split_words(chunk["text"].to_pylist())
+            starts, minimisers_of = self._windows(words)
+            hashes = minimisers_of(self.window_words)
+            for minimisers in map(minimisers_of, self.minimiser_lengths):
+                first, windows = _runs(starts, minimisers, words.bounds)
+                runs = scramble(hashes[first]) ^ hashes[first + windows - 1]
+                columns = [minimisers[first].view(np.int64), runs.view(np.int64), windows.clip(max=self.window_words)]
+                yield pa.record_batch(columns, ["minimiser", "run", "windows"]).filter(runs % np.uint64(one_in) == 0)
 
     def parcels(self, crowded: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each chunk and bucket one row: its runs, and their strings compressed together."""
@@ -109,9 +117,11 @@ class _Cutter:
 
     def _cut(self, chunk: pa.RecordBatch, crowded: np.ndarray, buckets: int) -> pa.Table:
         words = split_words(chunk["text"].to_pylist())
-        starts, keys, hashes = self._windows(words)
-        if len(crowded):
-            keys = np.where(crowded.take(np.searchsorted(crowded, keys), mode="clip") == keys, hashes, keys)
+        starts, minimisers_of = self._windows(words)
+        keys = minimisers_of(self.minimiser_lengths[0])
+        for length in (*self.minimiser_lengths[1:], self.window_words) if len(crowded) else ():
+            in_crowd = crowded.take(np.searchsorted(crowded, keys), mode="clip") == keys
+            keys = np.where(in_crowd, minimisers_of(length), keys)
         first, windows = _runs(starts, keys, words.bounds)
         starts = starts[first]
         owners = np.searchsorted(words.bounds, starts, "right") - 1
@@ -124,22 +134,24 @@ class _Cutter:
         }
         return pa.table(columns)
 
-    def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first word, the minimiser and the hash of every window."""
-        hashes = words.hashes()
-        minima, covered = window_hashes(hashes, self.minimiser_words), 1
-        while step := min(covered, self.window_words - self.minimiser_words + 1 - covered):
-            minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
-        starts = words.window_starts(self.window_words)
-        return starts, minima[starts], window_hashes(hashes, self.window_words)[starts]
+    def _windows(self, words: Words) -> tuple[np.ndarray, Callable[[int], np.ndarray]]:
+        """The first word of every window, and a function for their minimisers of any length up to their own."""
+        hashes, starts = words.hashes(), words.window_starts(self.window_words)
+
+        def minimisers_of(length: int) -> np.ndarray:
+            minima, covered = window_hashes(hashes, length), 1
+            while step := min(covered, self.window_words - length + 1 - covered):
+                minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
+            return minima[starts]
+
+        return starts, minimisers_of
 
 
-def _runs(starts: np.ndarray, keys: np.ndarray, bounds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _runs(starts: np.ndarray, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first window and the length of each run of adjacent windows with one key, in one text."""
     opening = run_starts(keys) | run_starts(starts - np.arange(len(starts)))
-    if bounds is not None:
-        text_openings = np.searchsorted(starts, bounds)
-        opening[text_openings[text_openings < len(starts)]] = True
+    text_openings = np.searchsorted(starts, bounds)
+    opening[text_openings[text_openings < len(starts)]] = True
     first = np.flatnonzero(opening)
     return first, np.diff(first, append=len(starts))
 
@@ -196,7 +208,7 @@ def _later_windows(runs: pa.Table, window_words: int) -> pa.RecordBatch:
     later = np.sort(suspects[order[~run_starts(spelled.take(order).to_numpy(zero_copy_only=False))]])
 
     owners = np.searchsorted(words.bounds, later, "right") - 1
-    first, windows = _runs(later, owners)
+    first, windows = _runs(later, owners, words.bounds)
     owners = owners[first]
     start = runs["start"].to_numpy()[owners] + later[first] - words.bounds[owners]
     columns = [runs["doc_id"].to_numpy()[owners], start.astype(np.int32), windows.astype(np.int32)]

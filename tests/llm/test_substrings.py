@@ -3,10 +3,14 @@
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from gaugeworks.llm import substrings
 from gaugeworks.llm.queries import repeated_passage_removal
 from gaugeworks.llm.queries_sql import REPEATED_PASSAGE_REMOVAL
+from gaugeworks.llm.rows import text_bytes
 from gaugeworks.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import documents, prose
 from tests.support import assert_matches_sql, assert_rows
@@ -52,6 +56,18 @@ def test_few_words_with_and_without_crowded_minimisers(spark, width, minimiser,
     assert_rows(cleaned, brute_force(texts, width))
 
 
+def test_a_phrase_that_is_everywhere_does_not_fill_one_bucket(spark, monkeypatch):
+    def report_size(runs, window_words):
+        size = pa.array([pc.sum(runs["windows"]).as_py() or 0], pa.int32())
+        return pa.record_batch({"doc_id": [-1], "start": size, "windows": size})
+
+    monkeypatch.setattr(substrings, "_later_windows", report_size)
+    texts = {doc_id: f"{prose(8, doc_id)} {prose(15, 0)} {prose(8, -doc_id - 0.5)}" for doc_id in range(1, 2000)}
+    binary = documents(spark, texts).select("doc_id", text_bytes())
+    sizes = substrings.repeated_windows(binary, 20, 4, bucket_windows=300).where("doc_id = -1").collect()
+    assert 300 < max(row.windows for row in sizes) < 4 * 300
+
+
 def test_words_with_equal_hashes_are_told_apart(spark):
     texts = {doc_id: f"{prose(19, 0)} samefront-{middle}-sameending" for doc_id, middle in enumerate("abca")}
     assert_rows(remove_repeated_passages(documents(spark, texts)), brute_force(texts, 20))

@@ -155,9 +155,9 @@ def test_file_topic_ids_are_unique_and_rise_with_each_batch(spark, tmp_path):
     assert len({message["message_id"] for message in messages}) == 40
 
 
-def test_file_topic_refuses_a_limit_that_its_files_may_exceed(spark, tmp_path):
-    with pytest.raises(ValueError, match="limit of 10"):
-        FileTopic(str(tmp_path), segment_messages=11).stream(spark, max_messages=10)
+def test_file_topic_refuses_only_a_limit_that_its_files_exceed(spark, tmp_path):
+    FileTopic(str(tmp_path)).publish(spark.createDataFrame([("{}",)] * 4, "text string"), "small")
+    assert FileTopic(str(tmp_path)).stream(spark, max_messages=10).isStreaming
     FileTopic(str(tmp_path)).publish(spark.createDataFrame([("{}",)] * 50, "text string").coalesce(1), "large")
     with pytest.raises(ValueError, match="up to 50 messages"):
         FileTopic(str(tmp_path), segment_messages=5).stream(spark, max_messages=10)

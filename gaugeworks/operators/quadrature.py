@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(integrands)
 _PIECE_INTERVALS = 262_144
 _MOST_PIECES = 262_144
 
-# Slices are listed in runs of this many, so that no request builds one huge array.
+# Slices are listed in runs of this many, which are dealt out, so that no request is listed by one task.
 _SLICES_PER_RUN = 65_536
 
 
@@ -86,6 +86,7 @@ def integrate_slices(
     slices = (
         requests.where(is_sliceable(domain_start))
         .withColumn("run_start", F.explode(F.sequence(F.lit(0), workers - 1, F.lit(_SLICES_PER_RUN))))
+        .repartition(parallelism(requests.sparkSession), "request_id", "run_start")
         .withColumn("slice_no", F.explode(F.sequence(run_start, F.least(run_start + _SLICES_PER_RUN, workers) - 1)))
         .withColumns(
             {
@@ -97,7 +98,8 @@ def integrate_slices(
     )
     keys = ["request_id", "slice_no", "first_interval", "intervals"]
     areas = materialize(_areas(slices, keys, {"area": integrand}))
-    totals = areas.groupBy("request_id").agg(F.sum("area").alias("total_area"))
+    # Adaptive execution splits a large request's side of the join only if the other isn't an aggregation.
+    totals = materialize(areas.groupBy("request_id").agg(F.sum("area").alias("total_area")))
     n_points = F.when(F.col("intervals") > 0, F.col("intervals") + 1).otherwise(0)
     return areas.join(totals, "request_id").select(*keys, n_points.alias("n_points"), "area", "total_area")
 

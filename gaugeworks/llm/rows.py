@@ -11,12 +11,12 @@ _BIN_BITS = 10
 
 def text_bytes() -> Column:
     """The `text` column as its UTF-8 bytes. Null has none."""
-    return F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    return _text().cast("binary").alias("text")
 
 
 def valid_text() -> Column:
     """The `text` column with null as empty and broken UTF-8 replaced, for code that reads characters."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+    return F.make_valid_utf8(_text()).alias("text")
 
 
 def unit_hash(*columns: Column | str) -> Column:
@@ -80,3 +80,7 @@ def sample_per_label(labelled: DataFrame, per_label: int, seed: int) -> DataFram
         return thinned.orderBy(draw, "doc_id").limit(per_label).withColumn("weight", F.lit(max(total / per_label, 1.0)))
 
     return sample(0).unionByName(sample(1))
+
+
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))

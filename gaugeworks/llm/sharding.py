@@ -1,6 +1,7 @@
 """Dealing documents into shards of equal size that keep linked documents together."""
 
 import heapq
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -11,9 +12,9 @@ from gaugeworks.llm.rows import text_bytes, unit_hash, with_offsets
 from gaugeworks.session import materialize_table, report_frame
 
 # Quotas are worked out on totals, never on documents. Documents are first dealt in this many hash
-# cells for each shard, and the moves between two shards are admitted in this many lots.
+# cells for each shard, and the moves into a shard are admitted in this many lots, one per origin at least.
 _CELLS_PER_SHARD = 256
-_LOTS = 16
+_LOTS_PER_SHARD = 640
 
 
 def shard_documents(
@@ -78,7 +79,7 @@ def assign_shards(nodes: DataFrame, links: DataFrame, shards: int, slack: float
     placed = _deal(graph.where(linked), [cell for cell in cells if cell.linked], loads)
     for number in range(passes):
         placed = materialize_table(placed, "placed")
-        requests = materialize_table(_requests(placed, edges, number), "requests")
+        requests = materialize_table(_requests(placed, edges, number, math.ceil(_LOTS_PER_SHARD / shards)), "requests")
         totals = F.sum("size").alias("size"), F.sum("gain").alias("gain")
         admitted = _admit(requests.groupBy("shard", "wanted", "lot").agg(*totals).collect(), loads, mean, slack)
         if not admitted:
@@ -102,7 +103,7 @@ def _deal(nodes: DataFrame, cells: list[Row], loads: np.ndarray) -> DataFrame:
     return nodes.join(F.broadcast(report_frame(nodes.sparkSession, dealt, "cell long, shard int")), "cell").drop("cell")
 
 
-def _requests(placed: DataFrame, edges: DataFrame, number: int) -> DataFrame:
+def _requests(placed: DataFrame, edges: DataFrame, number: int, lots: int) -> DataFrame:
     """The shard that each document would gain most from, if any.
 
     A document only follows a neighbour that outranks it, by degree and then by a fresh draw.
@@ -118,7 +119,7 @@ def _requests(placed: DataFrame, edges: DataFrame, number: int) -> DataFrame:
         F.max(F.when(F.col("leader") > F.col("rank"), F.struct("votes", "leader", "wanted"))).alias("best"),
     )
     gain = (F.col("best.votes") - F.col("at_home")).alias("gain")
-    lot = F.pmod(F.xxhash64(F.lit(number), "doc_id"), F.lit(_LOTS)).alias("lot")
+    lot = F.pmod(F.xxhash64(F.lit(number), "doc_id"), F.lit(lots)).alias("lot")
     return choices.select("doc_id", "size", "shard", "best.wanted", gain, lot).where("gain > 0")
 
 

@@ -9,8 +9,9 @@ import pytest
 from gaugeworks.llm.queries import document_shards
 from gaugeworks.llm.sharding import assign_shards, shard_documents
 from gaugeworks.session import report_frame
+from gaugeworks.sources.tables import read_table
 from tests.llm.corpus import documents, prose
-from tests.support import assert_rows, rows_of, sql_rows
+from tests.support import assert_rows, final_plan, rows_of, sql_rows
 
 
 def loads(rows) -> list[int]:
@@ -65,3 +66,10 @@ def test_sample_corpus(spark, data_dir):
     assert_rows([(*row[:4], row.grown_shard) for row in rows], expected)
     assert loads(rows) == pytest.approx([sum(loads(rows)) / 40] * 40, rel=0.011)
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
+
+
+def test_texts_are_shuffled_once_at_most(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = final_plan(shard_documents(read_table(session, data_dir, "documents"), 4, passes=0))
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]

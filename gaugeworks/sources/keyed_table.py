@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.session import materialize, report_frame
-from gaugeworks.sources import journal
+from gaugeworks.session import report_frame
+from gaugeworks.sources import journal, storage
 
 DEFAULT_BUCKETS = 16
 
@@ -48,16 +48,9 @@ class KeyedTable:
         if delivery is not None and any(first <= delivery <= last for first, last in applied):
             return False
 
-        rows, schema = materialize(rows), ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        touched = [name for (name,) in rows.select(self.partition.cast("string")).distinct().collect()]
-        due = [name for name in touched if len(folders.get(name, [])) > self.max_pending]
-        stored = self._stored(spark, schema, {name: folders.pop(name) for name in due})
-        merged = self.merge(stored.unionByName(rows)).withColumn("_part", self.partition).hint("rebalance", "_part")
-        folder = uuid.uuid4().hex
-        merged.write.partitionBy("_part").parquet(f"{self.path}/{folder}")
-
-        for name in touched:
-            folders.setdefault(name, []).append(folder)
+        schema, touched = rows.schema.toDDL(), self._write(rows, folders)
+        if due := {name: folders.pop(name) for name in touched if len(folders[name]) > 1 + self.max_pending}:
+            self._write(self._stored(spark, schema, due), folders)
         if delivery is not None:
             follows = applied and applied[-1][1] == delivery - 1
             applied.append([applied.pop()[0] if follows else delivery, delivery])
@@ -72,6 +65,17 @@ class KeyedTable:
         stored = self._stored(spark, state["schema"], state["folders"])
         return self.merge(stored) if any(len(folders) > 1 for folders in state["folders"].values()) else stored
 
+    def _write(self, rows: DataFrame, folders: dict[str, list[str]]) -> list[str]:
+        """Merge `rows` into a new folder, and add that to the `folders` of the partitions that it returns."""
+        folder = uuid.uuid4().hex
+        merged = self.merge(rows).withColumn("_part", self.partition).hint("rebalance", "_part")
+        merged.write.partitionBy("_part").parquet(f"{self.path}/{folder}")
+        entries = storage.list_names(rows.sparkSession, f"{self.path}/{folder}")
+        touched = [entry.removeprefix("_part=") for entry in entries if entry.startswith("_part=")]
+        for name in touched:
+            folders.setdefault(name, []).append(folder)
+        return touched
+
     def _stored(self, spark: SparkSession, schema: str, folders: dict[str, list[str]]) -> DataFrame:
         paths = [f"{self.path}/{folder}/_part={name}" for name in folders for folder in folders[name]]
         if not paths:

@@ -107,9 +107,10 @@ def _requests(placed: DataFrame, edges: DataFrame, number: int, lots: int) -> Da
     """The shard that each document would gain most from, if any.
 
     A document only follows a neighbour that outranks it, by degree and then by a fresh draw.
-    Otherwise two neighbours would trade places for ever.
+    Otherwise two neighbours would trade places for ever. Every other pass turns the ranking over, so
+    that a hub whose shard is full goes to its neighbours instead.
     """
-    rank = F.col("degree") + unit_hash("doc_id", F.lit(number))
+    rank = (-1) ** number * F.col("degree") + unit_hash("doc_id", F.lit(number))
     ranked = placed.select("doc_id", "size", "shard", rank.alias("rank"))
     neighbours = ranked.drop("size").toDF("neighbour", "wanted", "leader")
     votes = edges.join(neighbours, "neighbour").groupBy("doc_id", "wanted")

@@ -17,8 +17,10 @@ from gaugeworks.llm.rows import one_row_per_id, text_bytes
 from gaugeworks.llm.words import Words, run_starts, scramble, split_words, text_chunks, window_hashes
 from gaugeworks.session import parallelism
 
-# Larger chunks put more strings into each parcel, and these then compress better.
-_PACKING_BYTES = 8 << 20
+# Larger chunks put more strings into each parcel, which then compresses better, but packing
+# holds some twenty times a chunk's size.
+_PACKING_BYTES = 4 << 20
+_COMPRESSION_LEVEL = 6
 
 # The bound on the broadcast list of crowded minimisers: 32 MB.
 _MAX_CROWDED = 4_000_000
@@ -169,7 +171,7 @@ def _pack(runs: pa.Table) -> pa.RecordBatch:
     cuts = np.append(np.flatnonzero(run_starts(buckets)), len(runs))
     lines = [b"\n".join(strings[start:stop]) for start, stop in pairwise(cuts)]
     lists = {name: pa.ListArray.from_arrays(cuts, runs[name].combine_chunks()) for name in _RUN_COLUMNS}
-    codec = pa.Codec("zstd", 3)
+    codec = pa.Codec("zstd", _COMPRESSION_LEVEL)
     packed = [codec.compress(parcel, asbytes=True) for parcel in lines]
     return pa.record_batch({"bucket": buckets[cuts[:-1]], **lists, "size": list(map(len, lines)), "packed": packed})
 

@@ -63,9 +63,10 @@ def repeated_windows(texts: DataFrame, window_words: int, minimiser_words: int,
     each word three times rather than twenty. A bucket of about `bucket_windows` windows sorts them
     and compares the words themselves, so no hash collision can remove anything.
 
-    A passage that is everywhere is spelled out only once for each chunk of input. A phrase that is
-    the minimiser of too many different strings is found beforehand. Its windows then go by a longer
-    minimiser, or if that is crowded too, singly by their own hash.
+    A passage that is everywhere goes to its bucket only once for each chunk of input; its other copies
+    are known repeats and are dealt out by document. A phrase that is the minimiser of too many different
+    strings is found beforehand. Its windows then go by a longer minimiser, or if that is crowded too,
+    singly by their own hash.
     """
     if not 1 <= minimiser_words <= window_words:
         raise ValueError("minimiser_words must be between 1 and window_words")
@@ -80,7 +81,8 @@ def repeated_windows(texts: DataFrame, window_words: int, minimiser_words: int,
     crowded = spark.sparkContext.broadcast(np.sort(heavy["minimiser"].drop_null().to_numpy().view(np.uint64)))
 
     buckets = max(math.ceil(total / bucket_windows), 4 * parallelism(spark))
-    parcels = texts.mapInArrow(partial(cutter.parcels, crowded, buckets), _PARCEL_SCHEMA)
+    # Which copy goes to the bucket depends on the chunks, so a retried task must cut the same ones.
+    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(partial(cutter.parcels, crowded, buckets), _PARCEL_SCHEMA)
 
     def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _repeats_in_bucket(batches, window_words)
@@ -113,11 +115,14 @@ class _Cutter:
     def parcels(self, crowded: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each chunk and bucket one row: its runs, and their strings compressed together."""
         for large_chunk in text_chunks(batches, _PACKING_BYTES):
-            runs = pa.concat_tables(self._cut(chunk, crowded.value, buckets) for chunk in text_chunks([large_chunk]))
+            runs = pa.concat_tables(self._cut(chunk, crowded.value) for chunk in text_chunks([large_chunk]))
             if len(runs):
-                yield _pack(_blank_copies(runs).sort_by("bucket"))
+                runs = _blank_copies(runs)
+                keys = np.where(pc.binary_length(runs["text"]), runs["key"], runs["doc_id"]).view(np.uint64)
+                bucket = (scramble(keys) % np.uint64(buckets)).astype(np.int64)
+                yield _pack(runs.append_column("bucket", pa.array(bucket)).sort_by("bucket"))
 
-    def _cut(self, chunk: pa.RecordBatch, crowded: np.ndarray, buckets: int) -> pa.Table:
+    def _cut(self, chunk: pa.RecordBatch, crowded: np.ndarray) -> pa.Table:
         words = split_words(chunk["text"].to_pylist())
         starts, minimisers_of = self._windows(words)
         keys = minimisers_of(self.minimiser_lengths[0])
@@ -132,7 +137,7 @@ class _Cutter:
             "start": (starts - words.bounds[owners]).astype(np.int32),
             "windows": windows.astype(np.int32),
             "text": pa.array(words.joined(starts, starts + windows + self.window_words - 1), pa.large_binary()),
-            "bucket": (scramble(keys[first]) % np.uint64(buckets)).astype(np.int64),
+            "key": keys[first].view(np.int64),
         }
         return pa.table(columns)
 
@@ -185,7 +190,7 @@ def _unpack(parcels: pa.RecordBatch) -> pa.Table:
 
 
 def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
-    """Copies of whole strings are passed on as they arrive, so memory holds only the different strings."""
+    """Copies of whole strings are passed on as they arrive, so memory holds only the different ones."""
     held = []
     for batch in batches:
         runs = _blank_copies(pa.concat_tables([*held, _unpack(batch)]))

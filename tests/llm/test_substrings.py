@@ -56,16 +56,19 @@ def test_few_words_with_and_without_crowded_minimisers(spark, width, minimiser,
     assert_rows(cleaned, brute_force(texts, width))
 
 
-def test_a_phrase_that_is_everywhere_does_not_fill_one_bucket(spark, monkeypatch):
-    def report_size(runs, window_words):
-        size = pa.array([pc.sum(runs["windows"]).as_py() or 0], pa.int32())
-        return pa.record_batch({"doc_id": [-1], "start": size, "windows": size})
-
-    monkeypatch.setattr(substrings, "_later_windows", report_size)
-    texts = {doc_id: f"{prose(8, doc_id)} {prose(15, 0)} {prose(8, -doc_id - 0.5)}" for doc_id in range(1, 2000)}
+@pytest.mark.parametrize("variants", [1, 2000])
+def test_a_phrase_or_text_that_is_everywhere_does_not_fill_one_bucket(spark, monkeypatch, variants):
+    def report_size(batches, window_words):
+        size = pa.array([sum(pc.sum(batch["windows"].flatten()).as_py() for batch in batches)], pa.int32())
+        yield pa.record_batch({"doc_id": [0], "start": size, "windows": size})
+
+    monkeypatch.setattr(substrings, "_repeats_in_bucket", report_size)
+    seeds = [1 + doc_id % variants for doc_id in range(2000)]
+    texts = [(doc_id, f"{prose(8, seed)} {prose(15, 0)} {prose(8, seed + 2000)}") for doc_id, seed in enumerate(seeds)]
     binary = documents(spark, texts).select("doc_id", text_bytes())
-    sizes = substrings.repeated_windows(binary, 20, 4, bucket_windows=300).where("doc_id = -1").collect()
-    assert 300 < max(row.windows for row in sizes) < 4 * 300
+    sizes = [row.windows for row in substrings.repeated_windows(binary, 20, 4, bucket_windows=300).collect()]
+    assert sum(sizes) == 2000 * 12
+    assert max(sizes) < sum(sizes) / 15
 
 
 def test_words_with_equal_hashes_are_told_apart(spark):

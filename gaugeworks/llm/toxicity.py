@@ -41,7 +41,9 @@ class SubwordClassifier:
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
     def _scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        margins = _scatter(self.buckets, self.embeddings @ (self.output[:, 1] - self.output[:, 0]))
+        margins = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
+        # Multiples of a power of two add up exactly in any order, so equal texts get equal scores.
+        margins = _scatter(self.buckets, np.round(margins * 2**12) / 2**12)
         for chunk in text_chunks(batches):
             bags = _Bags.of(_word_counts(chunk["text"]))
             scores = _softmax(bags.average(margins), self.bias)
@@ -75,7 +77,8 @@ def fit_subword_classifier(
     labelled = binary_labels(labels, label_column).join(docs, "doc_id", "left_semi")
     sample = docs.join(F.broadcast(sample_per_label(labelled, max_per_label, seed)), "doc_id")
     schema = "doc_id long, label int, words array<struct<word string, count int>>"
-    examples = sample.select("doc_id", "label", valid_text()).mapInArrow(_examples, schema).toArrow().sort_by("doc_id")
+    examples = sample.select("doc_id", "label", valid_text()).mapInArrow(_examples, schema)
+    examples = examples.withColumn("words", F.sort_array("words")).toArrow().sort_by("doc_id")
     targets = examples["label"].to_numpy()
     if len(np.unique(targets)) < 2:
         bias = np.log(np.bincount(targets, minlength=2) + [1.01, 1])
@@ -85,12 +88,12 @@ def fit_subword_classifier(
 
 @dataclass(frozen=True)
 class _Bags:
-    """Texts as weighted bags of words, and words as bags of n-grams: two sparse matrices by coordinates."""
+    """Texts as bags of words, and words as bags of n-grams: two sparse matrices by coordinates."""
 
-    texts: int
+    sizes: np.ndarray
     text: np.ndarray
     word: np.ndarray
-    weight: np.ndarray
+    count: np.ndarray
     ngram_word: np.ndarray
     ngram: np.ndarray
 
@@ -99,7 +102,7 @@ class _Bags:
         text = np.repeat(np.arange(len(word_counts)), word_counts.value_lengths())
         words, counts = word_counts.flatten().flatten()
         words, counts = words.dictionary_encode(), counts.to_numpy()
-        weight = counts / (np.bincount(text, counts) + _BLANK_WORDS)[text]
+        sizes = np.bincount(text, counts, len(word_counts)) + _BLANK_WORDS
 
         marked = "".join(f" {word} " for word in words.dictionary.to_pylist())
         characters = scramble(np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64))
@@ -110,16 +113,16 @@ class _Bags:
             owners.append(np.repeat(np.arange(len(lengths)), fitting))
             hashes = window_hashes(characters, width)[ranges(np.cumsum(lengths) - lengths, fitting)]
             ngrams.append((hashes % np.uint64(_BUCKETS)).astype(np.int32))
-        return cls(len(word_counts), text, words.indices.to_numpy(), weight, *map(np.concatenate, (owners, ngrams)))
+        return cls(sizes, text, words.indices.to_numpy(), counts, *map(np.concatenate, (owners, ngrams)))
 
     def average(self, per_ngram: np.ndarray) -> np.ndarray:
         """For each text, the average over its words of the sum of their n-grams' values."""
         per_word = np.bincount(self.ngram_word, per_ngram[self.ngram])
-        return np.bincount(self.text, per_word[self.word] * self.weight, self.texts)
+        return np.bincount(self.text, per_word[self.word] * self.count, len(self.sizes)) / self.sizes
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of `average`, which carries a gradient from texts back to n-grams."""
-        per_word = np.bincount(self.word, per_text[self.text] * self.weight)
+        per_word = np.bincount(self.word, (per_text / self.sizes)[self.text] * self.count)
         return np.bincount(self.ngram, per_word[self.ngram_word], _BUCKETS)
 
 
@@ -144,7 +147,9 @@ def _softmax(margins: np.ndarray, bias: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh((margins + bias[1] - bias[0]) / 2)
 
 
-def _train(bags: _Bags, targets: np.ndarray, dimensions: int, steps: int, sparsity: float, seed: int):
+def _train(
+    bags: _Bags, targets: np.ndarray, dimensions: int, steps: int, sparsity: float, seed: int
+) -> SubwordClassifier:
     """Full-batch Adam on the cross-entropy, with a proximal step for the L1 penalty.
 
     Averaging and the output layer are both linear, so they are applied in the cheaper order.

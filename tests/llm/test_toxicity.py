@@ -72,4 +72,4 @@ def test_held_out_labels_are_predicted_but_never_read(spark, data_dir, tmp_path)
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
     read_table(spark, data_dir, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     read_table(spark, data_dir, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
-    assert_rows(rows_of(toxicity_scores(spark, str(tmp_path))), list(map(tuple, scores)), rel=1e-3, near_zero=1e-4)
+    assert_rows(rows_of(toxicity_scores(spark, str(tmp_path))), list(map(tuple, scores)), rel=0, near_zero=0)

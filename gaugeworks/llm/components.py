@@ -28,8 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize_table(links.select(*ends).where("node != parent"), "links")
     before = Row(0, None)
     while (now := _progress(links)) != before:
-        before = now
-        links = materialize_table(_hook(links).mapInArrow(_merge_batches, LINK_SCHEMA), "links")
+        # Few, full tasks merge more links in a pass than many nearly empty ones.
+        before, tasks = now, max(links.sparkSession.sparkContext.defaultParallelism, now[0] // _LINKS_IN_MEMORY + 1)
+        links = materialize_table(_hook(links, tasks).mapInArrow(_merge_batches, LINK_SCHEMA), "links")
     return links
 
 
@@ -64,15 +65,15 @@ def stars(left: np.ndarray, right: np.ndarray) -> Pairs:
     return ids[members], ids[roots[members]]
 
 
-def _hook(links: DataFrame) -> DataFrame:
-    parents = materialize_table(links.groupBy("node").agg(F.min("parent").alias("parent")), "parents")
+def _hook(links: DataFrame, tasks: int) -> DataFrame:
+    parents = materialize_table(links.groupBy("node").agg(F.min("parent").alias("parent")).coalesce(tasks), "parents")
     handed_on = (
         links.join(parents.toDF("node", "smallest"), "node")
         .where("parent != smallest")
         .select(F.col("smallest").alias("node"), "parent")
     )
     hooked = parents.unionByName(handed_on).join(parents.toDF("parent", "grandparent"), "parent", "left")
-    return hooked.select("node", F.coalesce("grandparent", "parent").alias("parent"))
+    return hooked.select("node", F.coalesce("grandparent", "parent").alias("parent")).coalesce(tasks)
 
 
 def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

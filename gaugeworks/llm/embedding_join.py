@@ -209,8 +209,10 @@ def _moments(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _sorted_blocks(distinct: DataFrame, grid: _Grid, size: int) -> DataFrame:
     celled = distinct.mapInArrow(grid.with_cells, f"{distinct.schema.toDDL()}, cell array<int>")
-    ordered = celled.orderBy("class", "cell", "node").drop("cell").withColumn("task", F.spark_partition_id())
-    return ordered.mapInArrow(partial(grid.blocks, size), _BLOCK_SCHEMA)
+    # A block ends with its task, so nearly empty tasks would make small blocks and many more pairs of them.
+    tasks = max(distinct.sparkSession.sparkContext.defaultParallelism, distinct.count() // (4 * size))
+    ordered = celled.orderBy("class", "cell", "node").drop("cell").coalesce(tasks)
+    return ordered.withColumn("task", F.spark_partition_id()).mapInArrow(partial(grid.blocks, size), _BLOCK_SCHEMA)
 
 
 def _close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:

@@ -9,11 +9,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.rows import one_row_per_id, text_bytes
+from gaugeworks.llm.rows import one_row_per_id, text_bytes, unit_hash
 from gaugeworks.llm.words import Words, run_starts, scramble, split_words, text_chunks, window_hashes
 from gaugeworks.session import parallelism
 
@@ -22,6 +23,10 @@ from gaugeworks.session import parallelism
 _PACKING_BYTES = 4 << 20
 _COMPRESSION_LEVEL = 6
 
+# The compression dictionary, and the bound on the snippets of text that it is built from: 5 MB.
+_DICTIONARY_BYTES = 256 << 10
+_SNIPPETS, _SNIPPET_BYTES = 25_000, 200
+
 # The bound on the broadcast list of crowded minimisers: 32 MB.
 _MAX_CROWDED = 4_000_000
 
@@ -31,7 +36,7 @@ _SKETCHED_WINDOWS = 2_000
 # A run is `windows` consecutive windows of a document, the first of which begins at word `start`.
 _RUN_COLUMNS = ["doc_id", "start", "windows"]
 _RUN_SCHEMA = "doc_id long, start int, windows int"
-_PARCEL_SCHEMA = "bucket long, doc_id array<long>, start array<int>, windows array<int>, size long, packed binary"
+_PARCEL_SCHEMA = "bucket long, doc_id array<long>, start array<int>, windows array<int>, packed binary"
 
 
 def remove_repeated_passages(
@@ -61,7 +66,8 @@ def repeated_windows(texts: DataFrame, window_words: int, minimiser_words: int,
     A window's minimiser is the smallest hash of its runs of `minimiser_words` words. Equal windows
     share it, and so do about nine neighbours, which travel to its bucket as one string. That moves
     each word three times rather than twenty. A bucket of about `bucket_windows` windows sorts them
-    and compares the words themselves, so no hash collision can remove anything.
+    and compares the words themselves, so no hash collision can remove anything. Strings are compressed
+    against a shared dictionary, because with many buckets too few travel together to compress well alone.
 
     A passage that is everywhere goes to its bucket only once for each chunk of input; its other copies
     are known repeats and are dealt out by document. A phrase that is the minimiser of too many different
@@ -81,11 +87,13 @@ def repeated_windows(texts: DataFrame, window_words: int, minimiser_words: int,
     crowded = spark.sparkContext.broadcast(np.sort(heavy["minimiser"].drop_null().to_numpy().view(np.uint64)))
 
     buckets = max(math.ceil(total / bucket_windows), 4 * parallelism(spark))
+    dictionary = _dictionary(texts, total)
     # Which copy goes to the bucket depends on the chunks, so a retried task must cut the same ones.
-    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(partial(cutter.parcels, crowded, buckets), _PARCEL_SCHEMA)
+    ordered = texts.sortWithinPartitions("doc_id")
+    parcels = ordered.mapInArrow(partial(cutter.parcels, crowded, buckets, dictionary), _PARCEL_SCHEMA)
 
     def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _repeats_in_bucket(batches, window_words)
+        return _repeats_in_bucket(batches, window_words, dictionary)
 
     return parcels.groupBy("bucket").applyInArrow(count_bucket, _RUN_SCHEMA)
 
@@ -112,7 +120,9 @@ class _Cutter:
                 columns = [minimisers[first].view(np.int64), runs.view(np.int64), windows.clip(max=self.window_words)]
                 yield pa.record_batch(columns, ["minimiser", "run", "windows"]).filter(runs % np.uint64(one_in) == 0)
 
-    def parcels(self, crowded: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parcels(
+        self, crowded: Broadcast, buckets: int, dictionary: bytes, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         """For each chunk and bucket one row: its runs, and their strings compressed together."""
         for large_chunk in text_chunks(batches, _PACKING_BYTES):
             runs = pa.concat_tables(self._cut(chunk, crowded.value) for chunk in text_chunks([large_chunk]))
@@ -120,7 +130,7 @@ class _Cutter:
                 runs = _blank_copies(runs)
                 keys = np.where(pc.binary_length(runs["text"]), runs["key"], runs["doc_id"]).view(np.uint64)
                 bucket = (scramble(keys) % np.uint64(buckets)).astype(np.int64)
-                yield _pack(runs.append_column("bucket", pa.array(bucket)).sort_by("bucket"))
+                yield _pack(runs.append_column("bucket", pa.array(bucket)).sort_by("bucket"), dictionary)
 
     def _cut(self, chunk: pa.RecordBatch, crowded: np.ndarray) -> pa.Table:
         words = split_words(chunk["text"].to_pylist())
@@ -171,29 +181,44 @@ def _blank_copies(runs: pa.Table) -> pa.Table:
     return runs.drop_columns("text").append_column("text", text)
 
 
-def _pack(runs: pa.Table) -> pa.RecordBatch:
+def _dictionary(texts: DataFrame, windows: float) -> bytes:
+    """A Zstandard dictionary for a corpus of about so many `windows`. It affects only the size of parcels."""
+    # Words average at least five bytes, so this share of the documents fills the sample.
+    drawn = texts.where(unit_hash("doc_id") < _SNIPPETS * _SNIPPET_BYTES / max(5 * windows, 1))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(_SNIPPET_BYTES))
+    snippets = F.transform(starts, lambda start: F.substring("text", start, _SNIPPET_BYTES))
+    sample = drawn.select(F.explode(snippets)).distinct().limit(_SNIPPETS).toArrow()[0].to_pylist()
+    try:
+        built = zstandard.train_dictionary(_DICTIONARY_BYTES, sample, k=_SNIPPET_BYTES, d=8, level=_COMPRESSION_LEVEL)
+    except zstandard.ZstdError:
+        # There is too little text to learn from, and so too little to need a dictionary.
+        return b""
+    return built.as_bytes()
+
+
+def _pack(runs: pa.Table, dictionary: bytes) -> pa.RecordBatch:
     buckets, strings = runs["bucket"].to_numpy(), runs["text"].to_numpy()
     cuts = np.append(np.flatnonzero(run_starts(buckets)), len(runs))
     lines = [b"\n".join(strings[start:stop]) for start, stop in pairwise(cuts)]
     lists = {name: pa.ListArray.from_arrays(cuts, runs[name].combine_chunks()) for name in _RUN_COLUMNS}
-    codec = pa.Codec("zstd", _COMPRESSION_LEVEL)
-    packed = [codec.compress(parcel, asbytes=True) for parcel in lines]
-    return pa.record_batch({"bucket": buckets[cuts[:-1]], **lists, "size": list(map(len, lines)), "packed": packed})
+    codec = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+    return pa.record_batch({"bucket": buckets[cuts[:-1]], **lists, "packed": list(map(codec.compress, lines))})
 
 
-def _unpack(parcels: pa.RecordBatch) -> pa.Table:
-    codec = pa.Codec("zstd")
-    sized = zip(parcels["packed"].to_pylist(), parcels["size"].to_pylist())
-    strings = b"\n".join(codec.decompress(packed, size, asbytes=True) for packed, size in sized).split(b"\n")
+def _unpack(parcels: pa.RecordBatch, dictionary: bytes) -> pa.Table:
+    codec = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+    strings = b"\n".join(map(codec.decompress, parcels["packed"].to_pylist())).split(b"\n")
     lists = {name: parcels[name].flatten() for name in _RUN_COLUMNS}
     return pa.table({**lists, "text": pa.array(strings, pa.large_binary())})
 
 
-def _repeats_in_bucket(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
+def _repeats_in_bucket(
+    batches: Iterator[pa.RecordBatch], window_words: int, dictionary: bytes
+) -> Iterator[pa.RecordBatch]:
     """Copies of whole strings are passed on as they arrive, so memory holds only the different ones."""
     held = []
     for batch in batches:
-        runs = _blank_copies(pa.concat_tables([*held, _unpack(batch)]))
+        runs = _blank_copies(pa.concat_tables([*held, _unpack(batch, dictionary)]))
         copies = pc.equal(pc.binary_length(runs["text"]), 0)
         yield from runs.select(_RUN_COLUMNS).filter(copies).to_batches()
         held = [runs.filter(pc.invert(copies))]

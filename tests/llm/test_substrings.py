@@ -58,7 +58,7 @@ def test_few_words_with_and_without_crowded_minimisers(spark, width, minimiser,
 
 @pytest.mark.parametrize("variants", [1, 2000])
 def test_a_phrase_or_text_that_is_everywhere_does_not_fill_one_bucket(spark, monkeypatch, variants):
-    def report_size(batches, window_words):
+    def report_size(batches, window_words, dictionary):
         size = pa.array([sum(pc.sum(batch["windows"].flatten()).as_py() for batch in batches)], pa.int32())
         yield pa.record_batch({"doc_id": [0], "start": size, "windows": size})
 
@@ -76,6 +76,20 @@ def test_words_with_equal_hashes_are_told_apart(spark):
     assert_rows(remove_repeated_passages(documents(spark, texts)), brute_force(texts, 20))
 
 
+def test_lone_strings_shrink_with_the_dictionary_and_come_back_unchanged(spark):
+    texts = documents(spark, {doc_id: prose(500, doc_id) for doc_id in range(200)}).select("doc_id", text_bytes())
+    # The last string is deliberately broken UTF-8, made up for the test.
+    strings = [prose(28, seed).encode() for seed in range(1000, 1100)] + [b"", b"\xff\x00 \xc3"]
+    numbers = pa.array(range(len(strings)))
+    runs = pa.table({"doc_id": numbers, "start": numbers, "windows": numbers, "text": strings})
+    sizes = []
+    for dictionary in (b"", substrings._dictionary(texts, 100_000)):
+        parcels = substrings._pack(runs.append_column("bucket", numbers), dictionary)
+        assert substrings._unpack(parcels, dictionary).to_pylist() == runs.to_pylist()
+        sizes.append(parcels["packed"].nbytes)
+    assert sizes[1] < 0.7 * sizes[0]
+
+
 def test_no_documents(spark):
     assert_rows(remove_repeated_passages(documents(spark, [])), [])
 

@@ -4,15 +4,17 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from gaugeworks.llm.components import Pairs, as_stars, connected_components
+from gaugeworks.llm.components import as_stars, connected_components
 from gaugeworks.llm.rows import one_row_per_id
+from gaugeworks.llm.vector_intervals import Interval, join_intervals, reach, unit_vectors
 from gaugeworks.llm.words import run_starts
 from gaugeworks.session import materialize_table
 
@@ -22,10 +24,10 @@ _MAX_AXIS_WIDTH = 1024
 
 # An interval of the sorted sequence splits into 2 ** _FANOUT_BITS in a Spark join, and into two in a task.
 _FANOUT_BITS = 5
-_LEAF_VECTORS = 256
 
-# Keeps rounding errors in the projections from pruning a pair that lies exactly on the threshold.
-_MARGIN = 1e-6
+# A block travels once for each block that it meets, so blocks are as large as a row comfortably gets:
+# this many components are 8 MB of floats or 16 MB of doubles.
+_BLOCK_COMPONENTS = 1 << 21
 
 _BLOCK_SCHEMA = (
     "class string, position long, low array<double>, high array<double>,"
@@ -34,7 +36,7 @@ _BLOCK_SCHEMA = (
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.98, axes: int = 8, block_vectors: int = 2048
+    vectors: DataFrame, threshold: float = 0.98, axes: int = 16, block_vectors: int = 32_768
 ) -> DataFrame:
     """Link the `embedding`s of equal `label` whose cosine, in double precision, reaches `threshold`.
 
@@ -43,11 +45,12 @@ def embedding_groups(
 
     Equal vectors are counted and handled once. On the unit sphere, a link is a distance of at most
     epsilon = sqrt(2 - 2 threshold). Vectors are sorted by their cells in a grid of that width on the
-    leading `axes` principal axes, and the sequence is cut into blocks of `block_vectors`. Two intervals
-    of the sequence are split further only if their bounding boxes come within epsilon, first in Spark
-    joins down to pairs of blocks, then inside tasks. A task passes on counts and a spanning forest,
-    never the pairs. The saving depends on the data: vectors that spread evenly over many dimensions
-    leave little to skip, and the work then grows with the square of a label's size.
+    leading `axes` principal axes, and the sequence is cut into blocks of up to `block_vectors`. Two
+    intervals of the sequence are split further only if their bounding boxes come within epsilon, first in
+    Spark joins down to pairs of blocks, then inside tasks, where only vectors whose projections come that
+    close are compared in full. A task passes on counts and a spanning forest, never the pairs. The saving
+    depends on the data: vectors that spread evenly over many dimensions leave few intervals to skip, and
+    the work on their projections then grows with the square of a label's size.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has a null label links
     with nothing, and neither do vectors of different lengths. Ids are made unique by `one_row_per_id`,
@@ -63,18 +66,18 @@ def embedding_groups(
     distinct = members.groupBy("class", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = materialize_table(distinct, "vectors")
 
-    grid = _Grid(_principal_axes(distinct, axes), threshold)
+    precision = np.float32 if distinct.schema["embedding"].dataType.elementType == FloatType() else np.float64
+    grid = _Grid(_principal_axes(distinct, axes), threshold, precision)
     blocks = materialize_table(_sorted_blocks(distinct, grid, block_vectors), "blocks")
     contents = blocks.drop("class", "low", "high")
-    pairs = _close_blocks(blocks, grid.epsilon)
+    pairs = _close_blocks(blocks, reach(threshold))
     for side in ("left", "right"):
         pairs = pairs.join(contents.toDF(side, *(f"{side}_{name}" for name in contents.columns[1:])), side)
     found = materialize_table(pairs.mapInArrow(grid.join_blocks, "node long, parent long, links long"), "neighbours")
 
     components = connected_components(found.select("node", "parent"))
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    judged = distinct.join(degrees, "node", "left").join(components, "node", "left")
-    judged = members.join(judged, ["class", "embedding"]).select(
+    degrees = materialize_table(found.groupBy("node").agg(F.sum("links").alias("links")), "degrees")
+    judged = _representatives(members, distinct).join(degrees, "node", "left").join(components, "node", "left").select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("parent", "node").alias("component_id"),
@@ -83,104 +86,63 @@ def embedding_groups(
     return judged.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-@dataclass(frozen=True)
-class _Interval:
-    """Consecutive vectors of the sorted sequence, with their projections and the links counted for them."""
-
-    ids: np.ndarray
-    copies: np.ndarray
-    vectors: np.ndarray
-    norms: np.ndarray
-    points: np.ndarray
-    links: np.ndarray
-
-    def halves(self) -> list["_Interval"]:
-        if len(self.ids) <= _LEAF_VECTORS:
-            return [self]
-        return [_Interval(*parts) for parts in zip(*(np.array_split(array, 2) for array in vars(self).values()))]
-
-    def gap(self, other: "_Interval") -> float:
-        """The distance between the bounding boxes."""
-        apart = np.maximum(self.points.min(0) - other.points.max(0), other.points.min(0) - self.points.max(0))
-        return np.linalg.norm(apart.clip(min=0))
+def _representatives(members: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each `vec_id` with the `node` that stands for it and its `copies`. Only copied vectors need looking up."""
+    single = distinct.where("copies = 1").select(F.col("node").alias("vec_id"), "node", "copies")
+    copied = materialize_table(distinct.where("copies > 1"), "copied-vectors")
+    return single.union(members.join(copied, ["class", "embedding"]).select(single.columns))
 
 
 @dataclass(frozen=True)
 class _Grid:
-    """Orthonormal axes as columns, and the cosine from which vectors link."""
+    """Orthonormal axes as columns, the cosine from which vectors link, and the type that holds them unrounded."""
 
     axes: np.ndarray
     threshold: float
-
-    @property
-    def epsilon(self) -> float:
-        return math.sqrt(2 - 2 * self.threshold) + _MARGIN
+    precision: type
 
     def project(self, vectors: np.ndarray) -> np.ndarray:
         width = min(vectors.shape[1], len(self.axes))
-        return _units(vectors)[:, :width] @ self.axes[:width]
+        return unit_vectors(vectors)[:, :width] @ self.axes[:width]
 
     def with_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, vectors in _by_length(batch):
-                cells = np.floor(self.project(vectors) / self.epsilon).astype(np.int32)
+                cells = np.floor(self.project(vectors) / reach(self.threshold)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * cells.shape[1], cells.ravel())
                 yield rows.append_column("cell", lists)
 
     def blocks(self, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut one task's part of the sorted sequence into blocks, each of one class."""
-        number = 0
-        for batch in batches:
-            classes = batch["class"].to_numpy(zero_copy_only=False)
-            for first, last in pairwise([*np.flatnonzero(run_starts(classes)), len(batch)]):
-                for start, stop in pairwise(np.linspace(first, last, math.ceil((last - first) / size) + 1, dtype=int)):
-                    rows = batch[start:stop]
-                    vectors = _matrix(rows)
-                    points = self.project(vectors)
-                    block = {
-                        "class": classes[start],
-                        "position": rows["task"][0].as_py() << 32 | number,
-                        "low": points.min(0),
-                        "high": points.max(0),
-                        "ids": rows["node"].to_numpy(),
-                        "copies": rows["copies"].to_numpy(),
-                        "vectors": vectors.tobytes(),
-                    }
-                    yield pa.RecordBatch.from_pylist([block])
-                    number += 1
+        """One row for each block of a task's part of the sorted sequence."""
+        for number, rows in enumerate(_cut(batches, size)):
+            vectors = _matrix(rows).astype(self.precision)
+            points = self.project(vectors)
+            block = {
+                "class": rows["class"][0].as_py(),
+                "position": rows["task"][0].as_py() << 32 | number,
+                "low": points.min(0),
+                "high": points.max(0),
+                "ids": rows["node"].to_numpy(),
+                "copies": rows["copies"].to_numpy(),
+                "vectors": vectors.tobytes(),
+            }
+            yield pa.RecordBatch.from_pylist([block])
 
     def join_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For pairs of blocks: links of a spanning forest, and counts of links as rows that are their own parent."""
         for batch in batches:
             for row in batch.to_struct_array():
                 sides = [self._interval(row, side) for side in ("left", "right")[: 1 + (row["left"] != row["right"])]]
-                for forest in as_stars(self._join(sides[0], sides[-1])):
+                for forest in as_stars(join_intervals(sides[0], sides[-1], self.threshold)):
                     yield forest.append_column("links", pa.repeat(0, len(forest)))
                 for side in sides:
                     ids = side.ids[side.links > 0]
                     yield pa.record_batch({"node": ids, "parent": ids, "links": side.links[side.links > 0]})
 
-    def _interval(self, row: pa.StructScalar, side: str) -> _Interval:
+    def _interval(self, row: pa.StructScalar, side: str) -> Interval:
         ids, copies = row[f"{side}_ids"].values.to_numpy(), row[f"{side}_copies"].values.to_numpy()
-        vectors = np.frombuffer(row[f"{side}_vectors"].as_py()).reshape(len(ids), -1)
-        norms = np.linalg.norm(vectors, axis=1)
-        return _Interval(ids, copies, vectors, norms, self.project(vectors), np.zeros(len(ids), np.int64))
-
-    def _join(self, left: _Interval, right: _Interval) -> Iterator[Pairs]:
-        if left.gap(right) > self.epsilon:
-            return
-        if max(len(left.ids), len(right.ids)) > _LEAF_VECTORS:
-            halves = left.halves()
-            for number, half in enumerate(halves):
-                for other in halves[number:] if right is left else right.halves():
-                    yield from self._join(half, other)
-            return
-        close = left.vectors @ right.vectors.T / np.outer(left.norms, right.norms) >= self.threshold
-        ours, theirs = np.nonzero(np.triu(close, 1) if right is left else close)
-        if len(ours):
-            np.add.at(left.links, ours, right.copies[theirs])
-            np.add.at(right.links, theirs, left.copies[ours])
-            yield left.ids[ours], right.ids[theirs]
+        vectors = np.frombuffer(row[f"{side}_vectors"].as_buffer(), self.precision).reshape(len(ids), -1)
+        return Interval(ids, copies, vectors, self.project(vectors), np.zeros(len(ids), np.int64))
 
 
 def _principal_axes(distinct: DataFrame, count: int) -> np.ndarray:
@@ -201,7 +163,7 @@ def _moments(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     for batch in batches:
         for _, vectors in _by_length(batch):
             extended = np.zeros((len(vectors), width + 1))
-            extended[:, : min(width, vectors.shape[1])], extended[:, -1] = _units(vectors)[:, :width], 1
+            extended[:, : min(width, vectors.shape[1])], extended[:, -1] = unit_vectors(vectors)[:, :width], 1
             moments += extended.T @ extended
     entries = np.flatnonzero(np.tril(moments))
     yield pa.record_batch({"entry": entries, "value": moments.flat[entries]})
@@ -209,12 +171,32 @@ def _moments(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _sorted_blocks(distinct: DataFrame, grid: _Grid, size: int) -> DataFrame:
     celled = distinct.mapInArrow(grid.with_cells, f"{distinct.schema.toDDL()}, cell array<int>")
+    share_of_block = F.greatest(F.lit(1 / size), F.size("embedding") / _BLOCK_COMPONENTS)
+    full_blocks = int(distinct.agg(F.sum(share_of_block)).first()[0] or 0)
     # A block ends with its task, so nearly empty tasks would make small blocks and many more pairs of them.
-    tasks = max(distinct.sparkSession.sparkContext.defaultParallelism, distinct.count() // (4 * size))
+    tasks = max(distinct.sparkSession.sparkContext.defaultParallelism, full_blocks // 4)
     ordered = celled.orderBy("class", "cell", "node").drop("cell").coalesce(tasks)
     return ordered.withColumn("task", F.spark_partition_id()).mapInArrow(partial(grid.blocks, size), _BLOCK_SCHEMA)
 
 
+def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted rows into blocks of one class, as large as `size` and `_BLOCK_COMPONENTS` allow."""
+    pieces = (
+        batch[first:last]
+        for batch in batches
+        for first, last in pairwise([*np.flatnonzero(run_starts(np.asarray(batch["class"]))), len(batch)])
+    )
+    for _, same_class in groupby(pieces, lambda piece: piece["class"][0].as_py()):
+        held = []
+        for piece in same_class:
+            full = min(size, math.ceil(_BLOCK_COMPONENTS / len(piece["embedding"][0])))
+            rows = pa.concat_batches([*held, piece])
+            blocks = [rows[start : start + full] for start in range(0, len(rows), full)]
+            held = [blocks.pop()]
+            yield from blocks
+        yield from held
+
+
 def _close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
     """The positions `left` <= `right` of the blocks that remain when distant intervals are skipped at each level."""
     task, number = F.shiftright("position", 32), F.col("position") % (1 << 32)
@@ -252,10 +234,5 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarr
 
 
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
-    """Vectors of one length as doubles. Each is scaled by a power of two, exactly, so that its square is finite."""
-    vectors = rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _units(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    """Vectors of one length as doubles."""
+    return rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)

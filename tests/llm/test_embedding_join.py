@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gaugeworks.llm.embedding_join import _close_blocks, embedding_groups
+from gaugeworks.llm.embedding_join import _close_blocks, _cut, embedding_groups
 from gaugeworks.llm.queries import near_duplicate_embeddings
+from gaugeworks.llm.vector_intervals import Interval, _connecting, join_intervals, unit_vectors
 from gaugeworks.session import report_frame
 from tests.llm.corpus import smallest_reachable, with_clashes
 from tests.support import assert_rows, sql_rows
@@ -47,6 +49,58 @@ def test_odd_vectors_and_a_cosine_on_the_threshold(spark):
     assert_rows(embedding_groups(table(spark, [*rows, (None, [1.0, 0.0], 1)]), threshold=0.8), alone + linked)
 
 
+def test_single_precision_vectors_just_either_side_of_the_threshold(spark):
+    generator = np.random.default_rng(7)
+    planes = np.linalg.qr(generator.normal(size=(900, 12, 2))).Q
+    cosines = 0.98 + generator.uniform(-1e-7, 1e-7, (900, 1))
+    partners = cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]
+    vectors = np.vstack([planes[..., 0] * 1e30, partners * 1e-30]).astype(np.float32)
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(vectors)]
+    expected = brute_force(rows)
+    assert 600 < sum(row[1] for row in expected) < 1200
+    assert_rows(embedding_groups(report_frame(spark, rows, "vec_id long, embedding array<float>, label int")), expected)
+
+
+def interval(vectors: np.ndarray, first_id: int = 0) -> Interval:
+    ids = first_id + np.arange(len(vectors))
+    return Interval(ids, np.ones_like(ids), vectors, unit_vectors(vectors)[:, :3], np.zeros_like(ids))
+
+
+@pytest.mark.parametrize("cut", [100, 1100])
+def test_intervals_of_many_leaves(cut):
+    vectors = unit_vectors(np.random.default_rng(cut).normal(size=(2300, 5)))
+    vectors = vectors[np.argsort(vectors[:, 0])]
+    left, right = interval(vectors[:cut]), interval(vectors[cut:], cut)
+    found = [pair for sides in [(left, left), (left, right), (right, right)] for pair in join_intervals(*sides, 0.98)]
+    roots = smallest_reachable(range(len(vectors)), np.hstack(found).T.tolist())
+    expected = brute_force([(vec_id, vector, 1) for vec_id, vector in enumerate(vectors)])
+    assert list(zip([*left.links, *right.links], roots.values())) == [row[1:3] for row in expected]
+
+
+def test_a_crowd_of_near_copies_is_counted_without_listing_its_pairs():
+    vectors = 1 + np.random.default_rng(0).normal(0, 0.01, (4000, 8))
+    left, right = interval(vectors[:2000]), interval(vectors[2000:], 2000)
+    listed = sum(len(ids) for ids, _ in join_intervals(left, right, 0.98))
+    assert {*left.links, *right.links} == {2000}
+    assert listed < 2000**2 / 200
+
+
+@pytest.mark.parametrize("density", [0.01, 0.03, 0.5])
+def test_the_links_passed_on_connect_what_all_links_do(density):
+    linked = np.random.default_rng(1).random((60, 50)) < density
+
+    def roots(rows, columns):
+        return smallest_reachable(range(110), list(zip(rows, columns + 60)))
+
+    assert roots(*_connecting(linked)) == roots(*np.nonzero(linked))
+
+
+def test_blocks_fill_up_across_batches_but_not_across_classes():
+    rows = pa.table({"class": list("aaaaaaabcccc"), "embedding": [[1.0]] * 12})
+    blocks = ["".join(block["class"].to_pylist()) for block in _cut(iter(rows.to_batches(2)), 3)]
+    assert blocks == ["aaa", "aaa", "a", "b", "ccc", "c"]
+
+
 def test_distant_blocks_are_never_paired(spark):
     boxes = [("a", (number // 10 << 32) + number % 10, [float(number)], [number + 0.9]) for number in range(2000)]
     blocks = report_frame(spark, boxes, "class string, position long, low array<double>, high array<double>")

@@ -32,27 +32,27 @@ def shard_documents(
     share a shard; by default those are the documents with equal texts, null being equal to empty.
     Even sizes come first, so a group that outgrows a shard is split; see `assign_shards`.
 
-    Every row is kept. Rows with the same id, or with none, go to one shard and take adjacent slots.
-    A text is never cut, even if it is larger than a shard. Other columns are passed on, except that
-    those named like the new ones are replaced. No documents give no rows.
+    Every row is kept. Rows with the same id go to one shard and take adjacent slots; a hash of the
+    text stands in for a missing id. A text is never cut, even if it is larger than a shard. Other columns
+    are passed on, except that those named like the new ones are replaced. No documents give no rows.
     """
-    size = F.length(text_bytes()).cast("long") + row_bytes
-    measured = docs.select("doc_id", size.alias("size"), F.xxhash64(text_bytes()).alias("digest"))
+    size, digest = F.length(text_bytes()).cast("long") + row_bytes, F.xxhash64(text_bytes())
+    key = F.coalesce("doc_id", digest)
+    measured = docs.select(key.alias("doc_id"), size.alias("size"), digest.alias("digest"))
     totals = F.sum("size").alias("size"), F.count("*").alias("rows"), F.min("digest").alias("digest")
     nodes = materialize_table(measured.groupBy("doc_id").agg(*totals), "sizes")
     if links is None:
-        firsts = nodes.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("doc_id").alias("copies"))
+        firsts = nodes.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
         firsts = materialize_table(firsts.where("copies > 1"), "copies")
         links = nodes.join(firsts, "digest").select("doc_id", "first")
     placed = materialize_table(assign_shards(nodes.drop("digest"), links, shards, slack, passes), "shards")
     places = with_offsets(placed, "shard", "rows").select(F.struct("doc_id", "shard", "offset").alias("slot"))
 
-    sized = docs.drop("shard", "slot").withColumn("size", size)
-    joined = sized.join(places, F.col("doc_id").eqNullSafe(F.col("slot.doc_id")))
-    # These are the keys of the null-safe join, so the window needs no shuffle of its own.
-    same_id = Window.partitionBy(F.coalesce("doc_id", F.lit(0).cast("long")), F.isnull("doc_id")).orderBy("size")
-    slot = F.col("slot.offset") + F.row_number().over(same_id) - 1
-    return joined.select(sized["*"], F.col("slot.shard").alias("shard"), slot.alias("slot"))
+    # Only `shard` and `slot` are sure not to clash with the caller's columns, so they carry the two sides' keys.
+    sized = docs.drop("shard", "slot").withColumns({"size": size, "shard": key})
+    joined = sized.join(places, F.col("shard") == F.col("slot.doc_id"))
+    slot = F.col("slot.offset") + F.row_number().over(Window.partitionBy("shard").orderBy("size")) - 1
+    return joined.withColumns({"shard": F.col("slot.shard"), "slot": slot})
 
 
 def assign_shards(nodes: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, passes: int = 5) -> DataFrame:

@@ -55,6 +55,14 @@ def test_odd_rows_are_all_kept(spark):
     assert {(row.offset, row.bin) for row in rows} == {("extra", "extra")}
 
 
+def test_a_third_of_the_rows_without_an_id_leaves_the_shards_even(spark):
+    texts = [(doc_id if doc_id % 3 else None, prose(10, doc_id % 1400)) for doc_id in range(1500)]
+    rows = shard_documents(documents(spark, texts), 8).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(texts)
+    assert loads(rows) == pytest.approx([sum(loads(rows)) / 8] * 8, rel=0.02)
+    assert len({(row.text, row.shard) for row in rows}) == 1400
+
+
 def test_no_documents(spark):
     assert_rows(shard_documents(documents(spark, []), 4), [])
 

@@ -124,6 +124,21 @@ def test_a_limit_holds_on_a_topic_that_was_not_cut_for_it(spark, topic, send, se
     assert_rows(service.metrics(spark).select("run_id", "row_count"), [(1, 10), (1, 10), (1, 2), (2, 10), (2, 2)])
 
 
+def test_a_small_micro_batch_takes_one_write_and_no_shuffle(spark, topic, service):
+    messages = [(n, None, json.dumps(value).encode(), at(n)) for n, value in enumerate([HOT, MILD, [], HOT, MILD])]
+    topic.load(spark.createDataFrame(messages, ENVELOPE_SCHEMA).coalesce(1), "one-file")
+    query = service.subscribe(spark, topic, max_messages=3)
+    query.awaitTermination()
+    assert_rows(service.metrics(spark).select("batch_id", "row_count", "alert_pct"), [(0, 2, 50.0), (1, 2, 50.0)])
+    assert_rows(service.intake(spark).drop("elapsed_s"), [(0, at().date(), 2, 1, 1), (1, at().date(), 2, 0, 1)])
+    assert_rows(service.predictions(spark).groupBy("process_time").count().select("count"), [(2,), (2,)])
+
+    tracker = spark.sparkContext.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(query.runId)]
+    # In each batch: a look for scored rows, their write, and two jobs for either sum over the cached rows.
+    assert stages == [1] * 6 * 2
+
+
 def test_a_service_is_monitored_from_its_own_tables(spark, topic, service, tmp_path):
     week = 7 * 24 * 3600
     known = {"sensor_id": 4, "ts": str(at())}

@@ -149,6 +149,43 @@ def test_search_prefers_the_better_forest_and_on_a_tie_the_smaller(history):
     assert tied.best.size == (3, 1)
 
 
+@pytest.mark.parametrize("search", [False, True])
+def test_no_task_trains_on_more_than_half_a_million_readings(spark, monkeypatch, search):
+    fit, fits = RandomForestClassifier.fit, []
+
+    def recording_fit(classifier, examples):
+        fits.append([rows for _, rows in examples.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(classifier, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recording_fit)
+    measurements = (f"double(id % 10) AS {name}" for name in MEASUREMENTS)
+    status = "if(id % 10 > 6, 'ALERT', 'NORMAL') AS status"
+    readings = spark.range(600_000, numPartitions=1).selectExpr("id", *measurements, status)
+    stump = forest.ForestSize(num_trees=1, max_depth=1)
+    fitted = tuning.cross_validate(readings, "id", [stump]).model if search else forest.fit_forest(readings, stump)
+    assert max(map(max, fits)) <= 500_000
+    assert sum(fits[-1]) == 600_000
+    assert serving.score(fitted, readings.limit(10)).where(F.col("prediction") == alert_label()).count() == 10
+
+
+def test_crowded_partitions_are_dealt_out_whole_and_repeatably_and_others_left_alone(spark):
+    rows = spark.range(1000, numPartitions=2).selectExpr("nullif(if(id < 900, 0, id % 7), 3) AS value")
+
+    def deal():
+        with features.bounded_partitions(rows, task_rows=60) as dealt:
+            assert dealt.groupBy(F.spark_partition_id()).count().where("count > 60").isEmpty()
+            placed = rows_of(dealt.select("value", F.spark_partition_id()))
+        assert not dealt.storageLevel.useMemory
+        return placed
+
+    placed = deal()
+    assert placed == deal()
+    assert_rows([row[:1] for row in placed], rows_of(rows))
+    for few in (rows, rows.limit(0)):
+        with features.bounded_partitions(few, task_rows=500) as kept:
+            assert kept is few
+
+
 def test_logistic_fit_reaches_the_minimum_of_its_objective(history):
     fit = logistic.describe_logistic_fit(history).first()
     readings = invented_readings(3000)
